@@ -50,10 +50,16 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return None
 
 
-def work_path(spark: SparkSession, name: str) -> str:
-    """A fresh sub-folder of the shared checkpoint folder for one job's tables."""
+def work_path(spark: SparkSession, name: str, required: bool = True) -> str | None:
+    """A fresh sub-folder of the shared checkpoint folder for one job's tables.
+
+    Without a configured folder this raises, or returns None when
+    ``required`` is false so the caller can skip an optional write.
+    """
     root = checkpoint_dir(spark)
     if root is None:
+        if not required:
+            return None
         raise RuntimeError(
             "no checkpoint directory is configured; set spark.checkpoint.dir "
             "to a shared folder before running jobs that write working tables")
