@@ -97,8 +97,11 @@ class TreeModel:
         return [float(v) for v in self.fitted.featureImportances.toArray()]
 
 
+# Larger node batches per pass and cached node ids cut the number of passes
+# over the data for deep forests.
 FOREST = {"numTrees": 300, "maxDepth": 10, "featureSubsetStrategy": "all", "bootstrap": True,
-          "subsamplingRate": 1.0, "maxBins": 64, "seed": 42}
+          "subsamplingRate": 1.0, "maxBins": 64, "seed": 42, "maxMemoryInMB": 2048,
+          "cacheNodeIds": True}
 # Leaf-wise candidate: 100 rounds at rate 0.1, at most 31 leaves (depth 4 grows
 # at most 16), at least 20 rows per leaf.
 BOOSTED_LEAFWISE = {"maxIter": 100, "stepSize": 0.1, "maxDepth": 4, "minInstancesPerNode": 20,
@@ -107,7 +110,8 @@ BOOSTED_LEAFWISE = {"maxIter": 100, "stepSize": 0.1, "maxDepth": 4, "minInstance
 BOOSTED_DEPTHWISE = {"maxIter": 100, "stepSize": 0.3, "maxDepth": 6, "maxBins": 64, "seed": 42,
                      "lossType": "squared"}
 SELECTION_FOREST = {"numTrees": 100, "maxDepth": 15, "featureSubsetStrategy": "all",
-                    "bootstrap": True, "subsamplingRate": 1.0, "maxBins": 64, "seed": 42}
+                    "bootstrap": True, "subsamplingRate": 1.0, "maxBins": 64, "seed": 42,
+                    "maxMemoryInMB": 2048, "cacheNodeIds": True}
 
 
 def fit_forest(design: DataFrame, features: list[str], params: dict | None = None,

@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -169,8 +170,17 @@ class Comparison:
     metrics: DataFrame         # model, mae, rmse, r2, rank
 
 
+def fit_candidates(prep: Prepared, candidates: list[str],
+                   splits: tuple[str, ...] = ("train",)) -> dict:
+    """Fit candidates concurrently: each fit submits its own Spark jobs, and the
+    small jobs of one fit leave executor slots free for the others."""
+    with ThreadPoolExecutor(max_workers=max(1, len(candidates))) as pool:
+        futures = {name: pool.submit(fit_candidate, prep, name, splits) for name in candidates}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def compare(prep: Prepared, candidates: list[str] = CANDIDATES) -> Comparison:
-    models = {name: fit_candidate(prep, name) for name in candidates}
+    models = fit_candidates(prep, candidates)
     scored = None
     for name, model in models.items():
         p = predictions(prep, model).withColumn("model", F.lit(name))
