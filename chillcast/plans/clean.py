@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from ..functions import names as N
 from ..operators.windows import backward_fill, forward_fill
 from ..session import materialize
-from .daily import DailyTable, build_daily, closing_values, unpivot_daily
+from .daily import DAILY_CTE, DailyTable, build_daily, closing_values, unpivot_daily
 from ..sources.tables import Tables
 
 KEYS = ["site_id"]
@@ -85,3 +85,42 @@ def clean_table(spark: SparkSession, root: str) -> CleanTable:
 def clean_daily_measures(spark: SparkSession, root: str) -> DataFrame:
     """Long cleaned table: one row per kept site-day and kept measure."""
     return clean_table(spark, root).long
+
+
+# DuckDB SQL stating the cleaned table; tests compare the job with it.
+CLEAN_CTE = DAILY_CTE + r""",
+kept_days AS (
+  SELECT site_id, day FROM daily
+  WHERE measure = 'Consolidado EE_Frio (Kw)' AND value < 40000
+),
+clean_in AS (SELECT d.* FROM daily d JOIN kept_days USING (site_id, day)),
+clean_stats AS (SELECT measure, count(*) AS n, count(value) AS nn FROM clean_in GROUP BY measure),
+clean_measures AS (
+  SELECT measure FROM clean_stats
+  WHERE measure = 'Consolidado EE_Frio (Kw)'
+     OR ((n - nn) <= 0.8 * n AND NOT contains(lower(measure), 'unnamed'))
+),
+filled_fwd AS (
+  SELECT c.site_id, c.day, c.measure,
+         coalesce(c.value, last_value(c.value IGNORE NULLS) OVER (
+           PARTITION BY c.site_id, c.measure ORDER BY c.day
+           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)) AS v1
+  FROM clean_in c JOIN clean_measures USING (measure)
+),
+filled AS (
+  SELECT site_id, day, measure,
+         coalesce(v1, first_value(v1 IGNORE NULLS) OVER (
+           PARTITION BY site_id, measure ORDER BY day
+           ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)) AS v2
+  FROM filled_fwd
+),
+medians AS (SELECT measure, quantile_cont(v2, 0.5) AS med FROM filled GROUP BY measure),
+clean AS (
+  SELECT f.site_id, f.day, f.measure, coalesce(f.v2, m.med) AS value
+  FROM filled f JOIN medians m USING (measure)
+)
+"""
+
+CLEAN_DAILY_MEASURES_SQL = "WITH " + CLEAN_CTE + """
+SELECT site_id, day, measure, value FROM clean
+"""

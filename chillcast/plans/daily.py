@@ -30,45 +30,10 @@ from ..functions.text import measure_name
 from ..operators.joins import join_dimension
 from ..session import materialize
 from ..sources.tables import Tables
-from .ingest import closing_readings
+from .ingest import READINGS_CTE, closing_readings
 
 CLOSING_COLUMNS = ["site_id", "day", "measure", "value", "file_id", "row_no"]
 
-# DuckDB SQL stating the winning closing cells; tests compare the job with it.
-DAILY_CLOSING_VALUES_SQL = r"""
-WITH data_sheets AS (
-  SELECT DISTINCT file_id, sheet FROM sheet_headers
-  WHERE read_error IS NULL AND sheet IS NOT NULL
-    AND list_contains(header, 'DIA') AND list_contains(header, 'HORA')
-    AND file_id NOT IN (SELECT file_id FROM sheet_headers WHERE read_error IS NOT NULL)
-),
-cells AS (
-  SELECT DISTINCT c.file_id, c.site_id, c.sheet, c.row_no, c.dia, c.hora, c.metric, c.raw, c.value
-  FROM meter_cells c JOIN data_sheets d USING (file_id, sheet)
-  WHERE c.dia IS NOT NULL AND c.hora LIKE '%23:59%'
-),
-parsed AS (
-  SELECT *, CASE
-    WHEN value IS NOT NULL THEN value
-    WHEN regexp_matches(trim(raw, ' '), '#VALUE!|#DIV/0!|#REF!|#N/A|#NAME\?|#NUM!|#NULL!') THEN NULL
-    WHEN regexp_full_match(
-           CASE WHEN contains(trim(raw, ' '), ',')
-                THEN replace(replace(trim(raw, ' '), '.', ''), ',', '.') ELSE trim(raw, ' ') END,
-           '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
-      THEN CAST(CASE WHEN contains(trim(raw, ' '), ',')
-                THEN replace(replace(trim(raw, ' '), '.', ''), ',', '.') ELSE trim(raw, ' ') END AS DOUBLE)
-    END AS number
-  FROM cells
-),
-ranked AS (
-  SELECT p.*, w.file_name,
-         rank() OVER (PARTITION BY p.site_id, p.sheet, p.dia
-                      ORDER BY w.file_name DESC, p.row_no DESC, p.file_id DESC) AS rk
-  FROM parsed p JOIN workbooks w USING (file_id)
-)
-SELECT site_id, dia AS day, sheet || '_' || metric AS measure, number AS value, file_id, row_no
-FROM ranked WHERE rk = 1
-"""
 
 
 def closing_values_with_sheet(meter_cells: DataFrame, sheet_headers: DataFrame,
@@ -253,3 +218,100 @@ def measure_roles(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     closing = closing_values(t.meter_cells, t.sheet_headers, t.workbooks)
     return roles_of(closing.select("measure").distinct())
+
+
+# DuckDB SQL stating the daily jobs; tests compare the jobs with it.
+CLOSING_CTE = READINGS_CTE + r""",
+ranked AS (
+  SELECT r.*, w.file_name,
+         rank() OVER (PARTITION BY r.site_id, r.sheet, r.day
+                      ORDER BY w.file_name DESC, r.row_no DESC, r.file_id DESC) AS rk
+  FROM readings r JOIN workbooks w USING (file_id)
+  WHERE r.is_closing
+),
+closing AS (
+  SELECT site_id, sheet, day, sheet || '_' || metric AS measure, number AS value, file_id, row_no
+  FROM ranked WHERE rk = 1
+)
+"""
+
+DAILY_CLOSING_VALUES_SQL = "WITH " + CLOSING_CTE + """
+SELECT site_id, day, measure, value, file_id, row_no FROM closing
+"""
+
+DAILY_CTE = CLOSING_CTE + r""",
+site_days AS (SELECT DISTINCT site_id, day FROM closing),
+base_measures AS (SELECT DISTINCT measure FROM closing),
+areas AS (SELECT * FROM (VALUES ('Elaboracion'), ('Envasado'), ('Bodega'), ('Cocina'),
+                                ('Servicios')) t(area)),
+present_areas AS (
+  SELECT area FROM areas a
+  WHERE EXISTS (SELECT 1 FROM base_measures m
+                WHERE contains(m.measure, a.area) AND contains(m.measure, '(Kw)'))
+),
+totals AS (
+  SELECT s.site_id, s.day, a.area || '_total' AS measure, coalesce(sum(c.value), 0.0) AS value
+  FROM site_days s CROSS JOIN present_areas a
+  LEFT JOIN closing c ON c.site_id = s.site_id AND c.day = s.day
+       AND contains(c.measure, a.area) AND contains(c.measure, '(Kw)')
+  GROUP BY ALL
+),
+all_measures AS (
+  SELECT measure FROM base_measures UNION SELECT area || '_total' FROM present_areas
+),
+raw_dense AS (
+  SELECT s.site_id, s.day, m.measure, coalesce(t.value, c.value) AS value
+  FROM site_days s CROSS JOIN all_measures m
+  LEFT JOIN closing c ON c.site_id = s.site_id AND c.day = s.day AND c.measure = m.measure
+  LEFT JOIN totals t ON t.site_id = s.site_id AND t.day = s.day AND t.measure = m.measure
+),
+measure_stats AS (
+  SELECT measure, count(*) AS n, count(value) AS nn, count(*) FILTER (WHERE value = 0) AS zeros
+  FROM raw_dense GROUP BY measure
+),
+kept_measures AS (
+  SELECT measure FROM measure_stats
+  WHERE measure = 'Consolidado EE_Frio (Kw)'
+     OR (zeros < n AND (n - nn) <= 0.5 * n)
+),
+daily AS (
+  SELECT d.site_id, d.day, d.measure, d.value FROM raw_dense d JOIN kept_measures USING (measure)
+)
+"""
+
+BUILD_DAILY_TABLE_SQL = "WITH " + DAILY_CTE + """
+SELECT site_id, day, measure, value FROM daily
+"""
+
+SHEET_JOIN_COVERAGE_SQL = "WITH " + CLOSING_CTE + """
+SELECT site_id, day, list_sort(list(DISTINCT sheet)) AS sheets,
+       CAST(count(DISTINCT sheet) AS INTEGER) AS n_sheets
+FROM closing GROUP BY site_id, day
+"""
+
+DATASET_SUMMARY_SQL = "WITH " + CLOSING_CTE + """
+SELECT sheet, count(DISTINCT site_id) AS sites, count(DISTINCT (site_id, day)) AS site_days,
+       min(day) AS first_day, max(day) AS last_day, count(DISTINCT measure) AS measures,
+       count(*) FILTER (WHERE value IS NULL) AS null_values
+FROM closing GROUP BY sheet
+"""
+
+MEASURE_ROLES_SQL = "WITH " + CLOSING_CTE + r"""
+SELECT measure,
+  measure = 'Consolidado EE_Frio (Kw)' AS is_target,
+  contains(measure, 'Hl ') AND NOT contains(measure, 'Most') AS is_production,
+  (contains(lower(measure), 'meta') OR contains(lower(measure), 'kpi')
+   OR contains(lower(measure), 'objetivo'))
+  AND (contains(lower(measure), 'frio') OR contains(lower(measure), 'ee')
+       OR contains(lower(measure), 'planta')) AS is_goal,
+  CASE WHEN NOT contains(measure, '(Kw)') THEN NULL
+       WHEN contains(measure, 'Elaboracion') THEN 'Elaboracion'
+       WHEN contains(measure, 'Envasado') THEN 'Envasado'
+       WHEN contains(measure, 'Bodega') THEN 'Bodega'
+       WHEN contains(measure, 'Cocina') THEN 'Cocina'
+       WHEN contains(measure, 'Servicios') THEN 'Servicios' END AS area,
+  contains(measure, 'Mycom 7') AS is_mycom7,
+  contains(lower(measure), 'agua') AND contains(lower(measure), 'cond') AS is_agua_cond,
+  contains(lower(measure), 'unnamed') AS is_unnamed
+FROM (SELECT DISTINCT measure FROM closing)
+"""

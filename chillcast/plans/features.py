@@ -23,7 +23,7 @@ from ..functions.calendar import day_of_week, is_weekend, month_start
 from ..operators.joins import join_dimension
 from ..operators.windows import lag_expr, lead_expr, rolling_mean_expr
 from ..sources.tables import Tables
-from .clean import CleanTable, clean_table
+from .clean import CLEAN_CTE, CleanTable, clean_table
 
 KEYS = ["site_id"]
 EPS = 1e-6
@@ -152,3 +152,95 @@ def split_boundary_leakage(spark: SparkSession, root: str) -> DataFrame:
         F.max(F.when(train, F.col("day"))).alias("last_train_day"),
         F.max_by(F.col("next_day"), F.when(train, F.col("day"))).alias("label_day")))
     return per_site.filter(F.col("train_rows") > 0)
+
+
+# DuckDB SQL stating the model table; tests compare the job with it.
+MODEL_ROWS_CTE = CLEAN_CTE + r""",
+roles AS (
+  SELECT measure,
+    contains(measure, 'Hl ') AND NOT contains(measure, 'Most') AS is_production,
+    (contains(lower(measure), 'meta') OR contains(lower(measure), 'kpi')
+     OR contains(lower(measure), 'objetivo'))
+    AND (contains(lower(measure), 'frio') OR contains(lower(measure), 'ee')
+         OR contains(lower(measure), 'planta')) AS is_goal
+  FROM clean_measures
+),
+picks AS (
+  SELECT (SELECT count(*) FROM roles WHERE is_goal) > 0 AS has_goals,
+         (SELECT min(measure) FROM clean_measures WHERE contains(measure, 'Mycom 7')) AS mycom,
+         (SELECT min(measure) FROM clean_measures
+          WHERE contains(lower(measure), 'agua') AND contains(lower(measure), 'cond')) AS agua
+),
+per_day AS (
+  SELECT c.site_id, c.day,
+    max(c.value) FILTER (WHERE c.measure = 'Consolidado EE_Frio (Kw)') AS y,
+    coalesce(sum(c.value) FILTER (WHERE r.is_production), 0.0) AS hl_total,
+    avg(c.value) FILTER (WHERE r.is_goal) AS meta_frio_promedio,
+    max(c.value) FILTER (WHERE c.measure = 'Consolidado EE_Resto Serv (Kw)') AS resto,
+    max(c.value) FILTER (WHERE c.measure = (SELECT mycom FROM picks)) AS mycom_v,
+    max(c.value) FILTER (WHERE c.measure = (SELECT agua FROM picks)) AS agua_v
+  FROM clean c JOIN roles r USING (measure)
+  GROUP BY c.site_id, c.day
+),
+featured AS (
+  SELECT site_id, day, y,
+    CAST(isodow(day) - 1 AS INTEGER) AS day_of_week,
+    CAST(month(day) AS INTEGER) AS month,
+    CAST(isodow(day) >= 6 AS INTEGER) AS is_weekend,
+    lag(y, 1) OVER w AS lag_1,
+    lag(y, 7) OVER w AS lag_7,
+    CASE WHEN count(y) OVER (w ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) = 7
+         THEN avg(y) OVER (w ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) END AS rolling_7,
+    CASE WHEN count(y) OVER (w ROWS BETWEEN 29 PRECEDING AND CURRENT ROW) = 30
+         THEN avg(y) OVER (w ROWS BETWEEN 29 PRECEDING AND CURRENT ROW) END AS rolling_30,
+    hl_total,
+    y / (hl_total + 1e-6) AS ee_frio_por_hl,
+    CASE WHEN (SELECT has_goals FROM picks) THEN meta_frio_promedio END AS meta_frio_promedio,
+    CASE WHEN (SELECT has_goals FROM picks) THEN meta_frio_promedio / (y + 1e-6)
+         ELSE y / (hl_total + 1e-6) END AS eficiencia_frio,
+    resto * mycom_v AS inter_resto_x_mycom7,
+    agua_v * y AS inter_agua_cond_x_frio,
+    lead(y, 1) OVER w AS target,
+    CASE WHEN day <= DATE '2022-12-31' THEN 'train'
+         WHEN year(day) = 2023 THEN 'test' ELSE 'unused' END AS split
+  FROM per_day
+  WINDOW w AS (PARTITION BY site_id ORDER BY day)
+),
+model_rows AS (
+  SELECT * FROM featured
+  WHERE lag_1 IS NOT NULL AND lag_7 IS NOT NULL AND rolling_7 IS NOT NULL
+    AND rolling_30 IS NOT NULL AND target IS NOT NULL
+)
+"""
+
+PREPARE_MODEL_TABLE_SQL = "WITH " + MODEL_ROWS_CTE + """
+SELECT site_id, day, y, day_of_week, month, is_weekend, lag_1, lag_7, rolling_7, rolling_30,
+       hl_total, ee_frio_por_hl, meta_frio_promedio, eficiencia_frio, inter_resto_x_mycom7,
+       inter_agua_cond_x_frio, target, split
+FROM model_rows
+"""
+
+MONTHLY_ENERGY_INTENSITY_SQL = "WITH " + MODEL_ROWS_CTE + """
+SELECT m.site_id, s.kind, date_trunc('month', m.day)::DATE AS month, count(*) AS days,
+       sum(m.y) AS frio_kw, sum(m.hl_total) AS hl,
+       CASE WHEN sum(m.hl_total) <> 0 THEN sum(m.y) / sum(m.hl_total) END AS kw_per_hl
+FROM model_rows m LEFT JOIN sites s USING (site_id)
+GROUP BY m.site_id, s.kind, date_trunc('month', m.day)
+"""
+
+SPLIT_BOUNDARY_LEAKAGE_SQL = "WITH " + MODEL_ROWS_CTE + """,
+nexts AS (
+  SELECT site_id, day, split,
+         lead(split) OVER (PARTITION BY site_id ORDER BY day) AS next_split,
+         lead(day) OVER (PARTITION BY site_id ORDER BY day) AS next_day
+  FROM model_rows
+)
+SELECT site_id,
+       count(*) FILTER (WHERE split = 'train') AS train_rows,
+       count(*) FILTER (WHERE split = 'train' AND next_split IS NOT NULL
+                        AND next_split <> 'train') AS leaking_rows,
+       max(day) FILTER (WHERE split = 'train') AS last_train_day,
+       arg_max(next_day, day) FILTER (WHERE split = 'train') AS label_day
+FROM nexts GROUP BY site_id
+HAVING count(*) FILTER (WHERE split = 'train') > 0
+"""

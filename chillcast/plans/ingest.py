@@ -120,3 +120,53 @@ def write_readings(spark: SparkSession, root: str, out_dir: str) -> dict:
      .write.mode("overwrite").partitionBy("month").parquet(f"{out}/readings"))
     rejects(t.sheet_headers, t.workbooks).write.mode("overwrite").parquet(f"{out}/rejects")
     return {"readings": f"{out}/readings", "rejects": f"{out}/rejects"}
+
+
+# DuckDB SQL stating the readings table; tests compare the job with it. The
+# fragment READINGS_CTE is reused by the SQL of the jobs built on readings.
+READINGS_CTE = r"""
+data_sheets AS (
+  SELECT DISTINCT file_id, sheet FROM sheet_headers
+  WHERE read_error IS NULL AND sheet IS NOT NULL
+    AND coalesce(list_contains(header, 'DIA'), false)
+    AND coalesce(list_contains(header, 'HORA'), false)
+    AND file_id NOT IN (SELECT file_id FROM sheet_headers WHERE read_error IS NOT NULL)
+),
+cells AS (
+  SELECT DISTINCT c.* FROM meter_cells c JOIN data_sheets d USING (file_id, sheet)
+),
+cell_text AS (
+  SELECT *, trim(raw, ' ') AS t1,
+         CASE WHEN contains(trim(raw, ' '), ',')
+              THEN replace(replace(trim(raw, ' '), '.', ''), ',', '.')
+              ELSE trim(raw, ' ') END AS t2,
+         (contains(raw, '#VALUE!') OR contains(raw, '#DIV/0!') OR contains(raw, '#REF!')
+          OR contains(raw, '#N/A') OR contains(raw, '#NAME?') OR contains(raw, '#NUM!')
+          OR contains(raw, '#NULL!')) AS has_error
+  FROM cells
+),
+readings AS (
+  SELECT file_id, site_id, sheet, row_no, dia AS day, hora, metric, raw, value, loaded_at, dia,
+         has_error,
+         CASE WHEN value IS NOT NULL THEN value
+              WHEN has_error THEN NULL
+              WHEN regexp_full_match(t2, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+                THEN CAST(t2 AS DOUBLE) END AS number,
+         (dia IS NOT NULL AND coalesce(contains(hora, '23:59'), false)) AS is_closing
+  FROM cell_text
+)
+"""
+
+INGEST_WORKBOOK_CELLS_SQL = "WITH " + READINGS_CTE + """
+SELECT file_id, site_id, sheet, row_no, day, hora, metric, number, is_closing FROM readings
+"""
+
+INGEST_REJECTS_SQL = """
+SELECT DISTINCT h.file_id, w.site_id, w.file_name, h.sheet,
+       CASE WHEN h.read_error IS NOT NULL THEN 'unreadable' ELSE 'no_day_or_time' END AS reason,
+       CASE WHEN h.read_error IS NOT NULL THEN h.read_error END AS detail
+FROM sheet_headers h LEFT JOIN workbooks w USING (file_id)
+WHERE h.read_error IS NOT NULL
+   OR NOT (coalesce(list_contains(h.header, 'DIA'), false)
+           AND coalesce(list_contains(h.header, 'HORA'), false))
+"""
