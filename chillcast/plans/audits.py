@@ -15,9 +15,10 @@ from ..functions.fingerprint import fingerprint_columns
 from ..functions.text import CLOSING_MARKER, has_error_token, measure_name, text_to_number
 from ..operators.joins import join_dimension
 from ..sources.tables import METER_CELLS, Tables
-from .daily import closing_values
+from .daily import CLOSING_CTE, closing_values
 from .features import MODEL_TABLE_COLUMNS, model_table
-from .ingest import (CELL_KEY, closing_readings, data_sheet_cells, distinct_cells, readings,
+from .ingest import (CELL_KEY, READINGS_CTE, closing_readings, data_sheet_cells, distinct_cells,
+                     readings,
                      with_reading_columns)
 
 LATE_SECONDS = 3 * 86400
@@ -221,3 +222,156 @@ def completeness_check(spark: SparkSession, root: str) -> DataFrame:
     report = completeness_report(rows)
     assert_complete(report)
     return report
+
+
+# DuckDB SQL stating the audits; tests compare the jobs with them.
+MISSING_CLOSING_DAYS_SQL = "WITH " + READINGS_CTE + """
+SELECT site_id, sheet, day, count(DISTINCT (file_id, row_no)) AS rows,
+       count(DISTINCT file_id) AS files
+FROM readings WHERE day IS NOT NULL
+GROUP BY site_id, sheet, day
+HAVING NOT bool_or(is_closing)
+"""
+
+OVERLAP_CONFLICTS_SQL = "WITH " + CLOSING_CTE + """,
+cand AS (
+  SELECT site_id, day, sheet || '_' || metric AS measure, file_id, row_no, number
+  FROM readings WHERE is_closing
+),
+grouped AS (
+  SELECT site_id, day, measure, count(DISTINCT file_id) AS files,
+         count(DISTINCT (file_id, row_no)) AS closing_rows,
+         min(number) AS min_value, max(number) AS max_value,
+         count(DISTINCT number) + max(CASE WHEN number IS NULL THEN 1 ELSE 0 END) AS kinds
+  FROM cand GROUP BY site_id, day, measure
+)
+SELECT g.site_id, g.day, g.measure, g.files, g.closing_rows, g.min_value, g.max_value,
+       c.value AS kept_value
+FROM grouped g LEFT JOIN closing c USING (site_id, day, measure)
+WHERE g.files >= 2 AND g.kinds > 1
+"""
+
+DUPLICATE_CELLS_REPORT_SQL = """
+WITH repeats AS (
+  SELECT file_id, sum(copies - 1) AS repeated_rows FROM (
+    SELECT file_id, count(*) AS copies FROM meter_cells
+    GROUP BY file_id, site_id, sheet, row_no, dia, hora, metric, raw, value, loaded_at)
+  GROUP BY file_id
+),
+doubled AS (
+  SELECT file_id, count(*) AS doubled_closing FROM (
+    SELECT file_id, sheet, dia FROM meter_cells
+    WHERE dia IS NOT NULL AND contains(hora, '23:59')
+    GROUP BY file_id, sheet, dia HAVING count(DISTINCT row_no) >= 2)
+  GROUP BY file_id
+)
+SELECT r.file_id, CAST(r.repeated_rows AS BIGINT) AS repeated_rows,
+       coalesce(d.doubled_closing, 0) AS doubled_closing
+FROM repeats r LEFT JOIN doubled d USING (file_id)
+"""
+
+VALIDATE_CUMULATIVE_COUNTERS_SQL = "WITH " + READINGS_CTE + """,
+numbered AS (
+  SELECT file_id, sheet, metric, day, row_no, number,
+         lag(row_no) OVER w AS previous_row_no, lag(number) OVER w AS previous_number
+  FROM readings WHERE day IS NOT NULL AND number IS NOT NULL
+  WINDOW w AS (PARTITION BY file_id, sheet, metric, day ORDER BY row_no)
+)
+SELECT * FROM numbered WHERE number < previous_number
+"""
+
+TEXT_NUMBER_AUDIT_SQL = "WITH " + READINGS_CTE + """
+SELECT site_id, sheet || '_' || metric AS measure, count(*) AS text_cells,
+       count(*) FILTER (WHERE has_error) AS error_cells,
+       count(*) FILTER (WHERE contains(raw, ',')) AS comma_cells,
+       count(*) FILTER (WHERE number IS NOT NULL) AS parsed_cells,
+       count(*) - count(*) FILTER (WHERE has_error)
+         - count(*) FILTER (WHERE number IS NOT NULL) AS unusable_cells
+FROM readings WHERE value IS NULL AND raw IS NOT NULL
+GROUP BY site_id, sheet || '_' || metric
+"""
+
+WORKBOOK_QUALITY_SCORECARD_SQL = "WITH " + READINGS_CTE + """,
+per_file AS (
+  SELECT file_id, count(*) AS cells,
+         count(*) FILTER (WHERE value IS NULL AND raw IS NULL) AS blank_cells,
+         count(*) FILTER (WHERE raw IS NOT NULL) AS text_cells,
+         count(*) FILTER (WHERE has_error) AS error_cells,
+         count(DISTINCT (sheet, day)) FILTER (WHERE is_closing) AS closing_days,
+         count(*) FILTER (WHERE dia IS NOT NULL AND epoch(loaded_at)
+                          - epoch(CAST(dia AS TIMESTAMP)) >= 259200) AS late_cells
+  FROM readings GROUP BY file_id
+)
+SELECT w.file_id, w.site_id, coalesce(p.cells, 0) AS cells,
+       coalesce(p.blank_cells, 0) AS blank_cells, coalesce(p.text_cells, 0) AS text_cells,
+       coalesce(p.error_cells, 0) AS error_cells, coalesce(p.closing_days, 0) AS closing_days,
+       coalesce(p.late_cells, 0) AS late_cells,
+       w.file_id NOT IN (SELECT file_id FROM sheet_headers WHERE read_error IS NOT NULL)
+         AS readable
+FROM workbooks w LEFT JOIN per_file p USING (file_id)
+"""
+
+LATE_ARRIVALS_REPORT_SQL = "WITH " + READINGS_CTE + """,
+delays AS (
+  SELECT site_id, date_trunc('month', dia)::DATE AS month,
+         CAST(floor((epoch(loaded_at) - epoch(CAST(dia AS TIMESTAMP))) / 86400) AS INTEGER) AS d
+  FROM readings WHERE dia IS NOT NULL
+),
+ranked AS (
+  SELECT site_id, month, d, count(*) OVER (PARTITION BY site_id, month) AS n,
+         count(*) OVER (PARTITION BY site_id, month ORDER BY d
+                        RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum
+  FROM delays
+)
+SELECT site_id, month, count(*) AS cells, count(*) FILTER (WHERE d >= 3) AS late_cells,
+       max(d) AS max_delay_days, min(d) FILTER (WHERE cum >= 0.99 * n) AS p99_delay_days
+FROM ranked GROUP BY site_id, month
+"""
+
+DECIMAL_COMMA_PARSE_SQL = r"""
+WITH t AS (
+  SELECT raw, count(*) AS cells FROM meter_cells WHERE raw IS NOT NULL GROUP BY raw
+),
+p AS (
+  SELECT raw, cells,
+         (contains(raw, '#VALUE!') OR contains(raw, '#DIV/0!') OR contains(raw, '#REF!')
+          OR contains(raw, '#N/A') OR contains(raw, '#NAME?') OR contains(raw, '#NUM!')
+          OR contains(raw, '#NULL!')) AS has_error,
+         CASE WHEN contains(trim(raw, ' '), ',')
+              THEN replace(replace(trim(raw, ' '), '.', ''), ',', '.')
+              ELSE trim(raw, ' ') END AS t2
+  FROM t
+)
+SELECT raw,
+       CASE WHEN has_error THEN NULL
+            WHEN regexp_full_match(t2, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+              THEN CAST(t2 AS DOUBLE) END AS number,
+       cells
+FROM p
+"""
+
+ERROR_CELL_COUNTS_SQL = "WITH " + READINGS_CTE + """,
+tokens AS (SELECT * FROM (VALUES ('#VALUE!'), ('#DIV/0!'), ('#REF!'), ('#N/A'), ('#NAME?'),
+                                 ('#NUM!'), ('#NULL!')) t(token))
+SELECT r.sheet || '_' || r.metric AS measure, k.token, count(*) AS cells
+FROM readings r JOIN tokens k ON contains(r.raw, k.token)
+GROUP BY ALL
+"""
+
+TABLE_FINGERPRINT_SQL = r"""
+WITH txt AS (
+  SELECT concat_ws('|',
+    coalesce(CAST(file_id AS VARCHAR), '\N'), coalesce(CAST(site_id AS VARCHAR), '\N'),
+    coalesce(sheet, '\N'), coalesce(CAST(row_no AS VARCHAR), '\N'),
+    coalesce(strftime(dia, '%Y-%m-%d'), '\N'), coalesce(hora, '\N'), coalesce(metric, '\N'),
+    coalesce(raw, '\N'),
+    coalesce(CASE WHEN round_even(value, 6) = 0 THEN '0.000000'
+                  ELSE CAST(CAST(round_even(value, 6) AS DECIMAL(38, 6)) AS VARCHAR) END, '\N'),
+    coalesce(strftime(loaded_at AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S.%f'), '\N')) AS t
+  FROM meter_cells
+)
+SELECT count(*) AS rows,
+       CAST(coalesce(sum(CAST(('0x' || substr(md5(t), 1, 15)) AS BIGINT)::HUGEINT), 0)
+            AS VARCHAR) AS fingerprint
+FROM txt
+"""

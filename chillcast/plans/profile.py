@@ -25,8 +25,8 @@ from ..operators.moments import moment_matrices, pairwise_correlation
 from ..operators.quantiles import fence_stats, global_positions, group_quantiles
 from ..session import materialize
 from ..sources.tables import Tables
-from .clean import clean_daily
-from .daily import DailyTable, build_daily, closing_values
+from .clean import CLEAN_CTE, clean_daily
+from .daily import DAILY_CTE, DailyTable, build_daily, closing_values
 from .ingest import data_sheet_cells, distinct_cells, with_reading_columns
 
 HIST_BINS = 30
@@ -461,3 +461,180 @@ def area_means(spark: SparkSession, root: str) -> DataFrame:
              .withColumn("area", F.regexp_replace("total", "_total$", "")))
     w = Window.partitionBy("stage").orderBy(F.col("mean").desc(), F.col("area").asc())
     return means.select("stage", "area", "mean", F.row_number().over(w).cast("int").alias("rank"))
+
+
+# DuckDB SQL stating the profiles; tests compare the jobs with them.
+NUMERIC_RANGES_SQL = "WITH " + DAILY_CTE + """
+SELECT measure, count(value) AS n, min(value) AS min, max(value) AS max, avg(value) AS mean,
+       stddev_samp(value) AS sd
+FROM daily GROUP BY measure
+"""
+
+MISSING_REPORT_SQL = "WITH " + DAILY_CTE + """
+SELECT measure, count(*) FILTER (WHERE value IS NULL) AS nulls,
+       100.0 * count(*) FILTER (WHERE value IS NULL) / count(*) AS pct
+FROM daily GROUP BY measure HAVING count(*) FILTER (WHERE value IS NULL) > 0
+UNION ALL
+SELECT '*', count(*) FILTER (WHERE value IS NULL),
+       100.0 * count(*) FILTER (WHERE value IS NULL) / count(*) FROM daily
+"""
+
+TOP_MISSING_MEASURES_SQL = "WITH " + DAILY_CTE + """,
+rep AS (
+  SELECT measure, count(*) FILTER (WHERE value IS NULL) AS nulls,
+         100.0 * count(*) FILTER (WHERE value IS NULL) / count(*) AS pct
+  FROM daily GROUP BY measure HAVING count(*) FILTER (WHERE value IS NULL) > 0
+)
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY pct DESC, measure) AS INTEGER) AS rank,
+         measure, nulls, pct FROM rep)
+WHERE rank <= 10
+"""
+
+MISSING_MAP_SQL = "WITH " + DAILY_CTE + """
+SELECT measure, date_trunc('month', day)::DATE AS month, count(*) AS site_days,
+       avg(CASE WHEN value IS NULL THEN 1.0 ELSE 0.0 END) AS null_share
+FROM daily GROUP BY measure, date_trunc('month', day)
+"""
+
+IQR_OUTLIER_COUNTS_SQL = "WITH " + DAILY_CTE + """,
+q AS (
+  SELECT measure, count(value) AS n, quantile_cont(value, 0.25) AS p25,
+         quantile_cont(value, 0.75) AS p75
+  FROM daily WHERE value IS NOT NULL GROUP BY measure
+),
+f AS (SELECT *, p25 - 1.5 * (p75 - p25) AS lower, p75 + 1.5 * (p75 - p25) AS upper FROM q)
+SELECT f.measure, f.n, f.p25, f.p75, f.lower, f.upper,
+       count(*) FILTER (WHERE d.value < f.lower OR d.value > f.upper) AS outliers
+FROM f JOIN daily d ON d.measure = f.measure AND d.value IS NOT NULL
+GROUP BY ALL
+"""
+
+SEASONAL_BOX_STATS_SQL = "WITH " + CLEAN_CTE + """,
+vals AS (
+  SELECT 'raw' AS stage, day, value FROM daily
+  WHERE measure = 'Consolidado EE_Frio (Kw)' AND value IS NOT NULL
+  UNION ALL
+  SELECT 'clean', day, value FROM clean WHERE measure = 'Consolidado EE_Frio (Kw)'
+),
+grouped AS (
+  SELECT stage, 'month' AS grouping, CAST(month(day) AS INTEGER) AS group_value, value FROM vals
+  UNION ALL
+  SELECT stage, 'weekday', CAST(isodow(day) - 1 AS INTEGER), value FROM vals
+),
+q AS (
+  SELECT stage, grouping, group_value, count(*) AS n, quantile_cont(value, 0.25) AS p25,
+         quantile_cont(value, 0.5) AS median, quantile_cont(value, 0.75) AS p75
+  FROM grouped GROUP BY ALL
+)
+SELECT q.stage, q.grouping, q.group_value, q.n, q.p25, q.median, q.p75,
+       min(g.value) FILTER (WHERE g.value >= q.p25 - 1.5 * (q.p75 - q.p25)) AS whisker_low,
+       max(g.value) FILTER (WHERE g.value <= q.p75 + 1.5 * (q.p75 - q.p25)) AS whisker_high,
+       count(*) FILTER (WHERE g.value < q.p25 - 1.5 * (q.p75 - q.p25)
+                        OR g.value > q.p75 + 1.5 * (q.p75 - q.p25)) AS outliers
+FROM q JOIN grouped g USING (stage, grouping, group_value)
+GROUP BY q.stage, q.grouping, q.group_value, q.n, q.p25, q.median, q.p75
+"""
+
+WEEKDAY_CORRELATION_SQL = "WITH " + DAILY_CTE + """,
+v AS (
+  SELECT site_id, value AS y, CAST(isodow(day) - 1 AS DOUBLE) AS x FROM daily
+  WHERE measure = 'Consolidado EE_Frio (Kw)' AND value IS NOT NULL
+)
+SELECT site_id, count(*) AS n,
+       CASE WHEN count(*) >= 2 AND var_pop(x) > 0 AND var_pop(y) > 0 THEN corr(y, x) END AS r
+FROM v GROUP BY site_id
+"""
+
+CORRELATION_MATRIX_SQL = "WITH " + DAILY_CTE + """,
+pairs AS (
+  SELECT a.measure AS a, b.measure AS b, a.value AS x, b.value AS y
+  FROM daily a JOIN daily b ON a.site_id = b.site_id AND a.day = b.day AND a.measure < b.measure
+  WHERE a.value IS NOT NULL AND b.value IS NOT NULL
+),
+stats AS (
+  SELECT a, b, count(*) AS n, min(x) = max(x) OR min(y) = max(y) AS constant,
+         corr(x, y) AS r FROM pairs GROUP BY a, b
+),
+names AS (SELECT DISTINCT measure FROM daily)
+SELECT m1.measure AS a, m2.measure AS b, coalesce(s.n, 0) AS n,
+       CASE WHEN s.n >= 2 AND NOT s.constant THEN s.r END AS r
+FROM names m1 JOIN names m2 ON m1.measure < m2.measure
+LEFT JOIN stats s ON s.a = m1.measure AND s.b = m2.measure
+"""
+
+TOP_CORRELATIONS_SQL = CORRELATION_MATRIX_SQL.replace("""
+SELECT m1.measure AS a, m2.measure AS b, coalesce(s.n, 0) AS n,
+       CASE WHEN s.n >= 2 AND NOT s.constant THEN s.r END AS r
+FROM names m1 JOIN names m2 ON m1.measure < m2.measure
+LEFT JOIN stats s ON s.a = m1.measure AND s.b = m2.measure
+""", """,
+with_y AS (
+  SELECT CASE WHEN a = 'Consolidado EE_Frio (Kw)' THEN b ELSE a END AS measure, r
+  FROM stats WHERE (a = 'Consolidado EE_Frio (Kw)' OR b = 'Consolidado EE_Frio (Kw)')
+    AND n >= 2 AND NOT constant AND r IS NOT NULL
+)
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY abs(r) DESC, measure) AS INTEGER) AS rank, measure, r
+  FROM with_y)
+WHERE rank <= 15
+""")
+
+SITE_PROFILE_REPORT_SQL = "WITH " + DAILY_CTE + """,
+y AS (SELECT site_id, day, value FROM daily WHERE measure = 'Consolidado EE_Frio (Kw)'),
+q AS (
+  SELECT site_id, quantile_cont(value, 0.25) AS p25, quantile_cont(value, 0.75) AS p75
+  FROM y WHERE value IS NOT NULL GROUP BY site_id
+)
+SELECT y.site_id, s.site_code, count(*) AS site_days,
+       count(*) FILTER (WHERE y.value IS NULL) AS missing, min(y.day) AS first_day,
+       max(y.day) AS last_day, avg(y.value) AS mean, stddev_samp(y.value) AS sd,
+       count(*) FILTER (WHERE y.value >= 40000) AS spikes,
+       count(*) FILTER (WHERE y.value < q.p25 - 1.5 * (q.p75 - q.p25)
+                        OR y.value > q.p75 + 1.5 * (q.p75 - q.p25)) AS iqr_outliers
+FROM y JOIN sites s USING (site_id) LEFT JOIN q USING (site_id)
+GROUP BY y.site_id, s.site_code
+"""
+
+AREA_MEANS_SQL = "WITH " + DAILY_CTE + """,
+y AS (SELECT site_id, day, value FROM raw_dense WHERE measure = 'Consolidado EE_Frio (Kw)'),
+staged AS (
+  SELECT 'raw' AS stage, t.measure, t.value FROM totals t
+  UNION ALL
+  SELECT 'clean', t.measure, t.value FROM totals t JOIN y USING (site_id, day)
+  WHERE y.value < 40000
+),
+means AS (
+  SELECT stage, regexp_replace(measure, '_total$', '') AS area, avg(value) AS mean
+  FROM staged GROUP BY ALL
+)
+SELECT stage, area, mean,
+       CAST(row_number() OVER (PARTITION BY stage ORDER BY mean DESC, area) AS INTEGER) AS rank
+FROM means
+"""
+
+VALUE_HISTOGRAM_SQL = "WITH " + CLEAN_CTE + """,
+v AS (SELECT value FROM clean WHERE measure = 'Consolidado EE_Frio (Kw)'),
+r AS (SELECT min(value) AS lo, max(value) AS hi, (max(value) - min(value)) / 30 AS w FROM v),
+bins AS (SELECT CAST(range + 1 AS INTEGER) AS bin FROM range(30))
+SELECT b.bin, r.lo + (b.bin - 1) * r.w AS lower, r.lo + b.bin * r.w AS upper,
+       (SELECT count(*) FROM v
+        WHERE (v.value >= r.lo + (b.bin - 1) * r.w AND v.value < r.lo + b.bin * r.w)
+           OR (b.bin = 30 AND v.value = r.hi)) AS count
+FROM bins b, r
+WHERE r.hi > r.lo
+"""
+
+KERNEL_DENSITY_SQL = "WITH " + CLEAN_CTE + """,
+v AS (SELECT value FROM clean WHERE measure = 'Consolidado EE_Frio (Kw)'),
+s AS (SELECT count(*) AS n, min(value) AS lo, max(value) AS hi, stddev_samp(value) AS sd,
+             stddev_samp(value) * pow(count(*), -0.2) AS h FROM v),
+grid AS (SELECT CAST(range AS INTEGER) AS point, s.lo + range * (s.hi - s.lo) / 199 AS x
+         FROM range(200), s)
+SELECT g.point, g.x,
+       CASE WHEN s.sd > 0 AND s.n >= 2 THEN
+         sum(exp(-0.5 * pow((g.x - v.value) / s.h, 2)) / sqrt(2 * pi())) / (s.n * s.h) END
+         AS density
+FROM grid g, s, v
+GROUP BY g.point, g.x, s.sd, s.n, s.h
+"""

@@ -33,11 +33,45 @@ CASES = [
      features.SPLIT_BOUNDARY_LEAKAGE_SQL, ["site_id"]),
 ]
 
-EXTRA = []
-for _mod in (audits, profile):
-    for _name in dir(_mod):
-        if _name.endswith("_SQL") and not _name.endswith("_CTE"):
-            EXTRA.append(_name)
+CASES += [
+    ("missing_closing_days", audits.missing_closing_days, audits.MISSING_CLOSING_DAYS_SQL,
+     ["site_id", "sheet", "day"]),
+    ("overlap_conflicts", audits.overlap_conflicts, audits.OVERLAP_CONFLICTS_SQL,
+     ["site_id", "day", "measure"]),
+    ("duplicate_cells_report", audits.duplicate_cells_report, audits.DUPLICATE_CELLS_REPORT_SQL,
+     ["file_id"]),
+    ("validate_cumulative_counters", audits.validate_cumulative_counters,
+     audits.VALIDATE_CUMULATIVE_COUNTERS_SQL, ["file_id", "sheet", "metric", "row_no"]),
+    ("text_number_audit", audits.text_number_audit, audits.TEXT_NUMBER_AUDIT_SQL,
+     ["site_id", "measure"]),
+    ("workbook_quality_scorecard", audits.workbook_quality_scorecard,
+     audits.WORKBOOK_QUALITY_SCORECARD_SQL, ["file_id"]),
+    ("late_arrivals_report", audits.late_arrivals_report, audits.LATE_ARRIVALS_REPORT_SQL,
+     ["site_id", "month"]),
+    ("decimal_comma_parse", audits.decimal_comma_parse, audits.DECIMAL_COMMA_PARSE_SQL, ["raw"]),
+    ("error_cell_counts", profile.error_cell_counts, audits.ERROR_CELL_COUNTS_SQL,
+     ["measure", "token"]),
+    ("table_fingerprint", audits.table_fingerprint, audits.TABLE_FINGERPRINT_SQL, ["rows"]),
+    ("numeric_ranges", profile.numeric_ranges, profile.NUMERIC_RANGES_SQL, ["measure"]),
+    ("missing_report", profile.missing_report, profile.MISSING_REPORT_SQL, ["measure"]),
+    ("top_missing_measures", profile.top_missing_measures, profile.TOP_MISSING_MEASURES_SQL,
+     ["rank"]),
+    ("missing_map", profile.missing_map, profile.MISSING_MAP_SQL, ["measure", "month"]),
+    ("iqr_outlier_counts", profile.iqr_outlier_counts, profile.IQR_OUTLIER_COUNTS_SQL,
+     ["measure"]),
+    ("seasonal_box_stats", profile.seasonal_box_stats, profile.SEASONAL_BOX_STATS_SQL,
+     ["stage", "grouping", "group_value"]),
+    ("weekday_correlation", profile.weekday_correlation, profile.WEEKDAY_CORRELATION_SQL,
+     ["site_id"]),
+    ("correlation_matrix", profile.correlation_matrix, profile.CORRELATION_MATRIX_SQL,
+     ["a", "b"]),
+    ("top_correlations", profile.top_correlations, profile.TOP_CORRELATIONS_SQL, ["rank"]),
+    ("site_profile_report", profile.site_profile_report, profile.SITE_PROFILE_REPORT_SQL,
+     ["site_id"]),
+    ("area_means", profile.area_means, profile.AREA_MEANS_SQL, ["stage", "area"]),
+    ("value_histogram", profile.value_histogram, profile.VALUE_HISTOGRAM_SQL, ["bin"]),
+    ("kernel_density", profile.kernel_density, profile.KERNEL_DENSITY_SQL, ["point"]),
+]
 
 
 @pytest.mark.parametrize("folder", ["odd", "sf0.001"])
@@ -46,4 +80,4 @@ def test_job_matches_sql(spark, folder, name, job, sql, key):
     root = f"{data_root()}/{folder}"
     actual = job(spark, root).toPandas()
     expected = duck(root, sql)
-    assert_frames_match(actual, expected, key)
+    assert_frames_match(actual, expected, key, rel=1e-7, abs_tol=1e-9)
