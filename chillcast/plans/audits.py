@@ -17,9 +17,8 @@ from ..operators.joins import join_dimension
 from ..sources.tables import METER_CELLS, Tables
 from .daily import CLOSING_CTE, closing_values
 from .features import MODEL_TABLE_COLUMNS, model_table
-from .ingest import (CELL_KEY, READINGS_CTE, closing_readings, data_sheet_cells, distinct_cells,
-                     readings,
-                     with_reading_columns)
+from .ingest import (CELL_COLUMNS, READINGS_CTE, closing_readings, data_sheet_cells,
+                     distinct_cells, readings, with_reading_columns)
 
 LATE_SECONDS = 3 * 86400
 P99 = 0.99
@@ -119,7 +118,8 @@ def text_number_audit(spark: SparkSession, root: str) -> DataFrame:
 def workbook_quality_scorecard(spark: SparkSession, root: str) -> DataFrame:
     """Per delivered workbook: cells, blanks, text, errors, closing days, late cells, readability."""
     t = Tables(spark, root)
-    cells = with_reading_columns(distinct_cells(data_sheet_cells(t.meter_cells, t.sheet_headers)))
+    cells = with_reading_columns(distinct_cells(data_sheet_cells(t.meter_cells, t.sheet_headers),
+                                                CELL_COLUMNS + ["loaded_at"]))
     late = (F.unix_seconds(F.col("loaded_at"))
             - F.unix_date(F.col("dia")).cast("long") * 86400) >= LATE_SECONDS
     per_file = cells.groupBy("file_id").agg(
@@ -151,7 +151,7 @@ def late_arrivals_report(spark: SparkSession, root: str) -> DataFrame:
     """
     t = Tables(spark, root)
     cells = distinct_cells(data_sheet_cells(t.meter_cells.filter(F.col("dia").isNotNull()),
-                                            t.sheet_headers))
+                                            t.sheet_headers), CELL_COLUMNS + ["loaded_at"])
     hist = (cells.select("site_id", month_start(F.col("dia")).alias("month"),
                          _delay_days().alias("delay"))
             .groupBy("site_id", "month", "delay").agg(F.count(F.lit(1)).alias("cnt")))

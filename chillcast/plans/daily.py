@@ -134,6 +134,7 @@ def build_daily(closing: DataFrame, max_missing: float = 0.5) -> DailyTable:
     row is not 0), then when it is null or missing on more than
     ``max_missing`` of all site-days. The refrigeration target is never dropped.
     """
+    closing = materialize(closing)
     measures = measure_names(closing)
     wide = pivot_daily(closing, measures)
     wide, totals = add_area_totals(wide, measures)

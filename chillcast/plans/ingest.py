@@ -54,9 +54,15 @@ def with_reading_columns(cells: DataFrame) -> DataFrame:
             .withColumn("is_closing", is_closing(F.col("dia"), F.col("hora"))))
 
 
-def distinct_cells(cells: DataFrame) -> DataFrame:
-    """One row per cell key; repeated rows are copies, so any one is kept."""
-    return cells.dropDuplicates(CELL_KEY)
+# Columns a cell carries through ingest; loaded_at only where a job needs it.
+CELL_COLUMNS = ["file_id", "site_id", "sheet", "row_no", "dia", "hora", "metric", "raw", "value"]
+
+
+def distinct_cells(cells: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per cell: repeated rows are identical copies, so a plain distinct
+    over the needed columns removes them. Grouping on the columns themselves
+    keeps it a hash aggregate (no per-group string buffers to sort)."""
+    return cells.select(*(columns or CELL_COLUMNS)).distinct()
 
 
 def readings(meter_cells: DataFrame, sheet_headers: DataFrame) -> DataFrame:
