@@ -117,7 +117,7 @@ def pairwise_correlation(df: DataFrame, cols: list[str]) -> DataFrame:
         F.element_at(names, F.col("i") + 1).alias("a"),
         F.element_at(names, F.col("j") + 1).alias("b"),
         F.col("n").cast("long").alias("n"),
-        F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)).alias("r"))
+        F.when(r.isNotNull(), F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0))).alias("r"))
 
 
 def moment_matrices(df: DataFrame, cols: list[str], shift: np.ndarray | None = None):

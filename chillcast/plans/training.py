@@ -12,6 +12,8 @@ import datetime as dt
 import json
 import logging
 from concurrent.futures import ThreadPoolExecutor
+
+import numpy as np
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -306,27 +308,32 @@ def forest_importance_ranking(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(ranking, "feature string, importance double, rank int")
 
 
-def recursive_elimination(prep: Prepared, cands: list[str], keep: int = SELECT_K):
+def eliminate(train: DataFrame, cands: list[str], label: str = "target",
+              keep: int = SELECT_K) -> list[tuple[str, int | None, bool]]:
     """Drop the smallest absolute OLS coefficient (ties by name) until ``keep`` remain.
 
-    One distributed moment pass over train rows gives the centred X'X and
-    X'y of all candidates; every round solves a sub-block of them.
+    One distributed moment pass over the training rows gives the centred
+    X'X and X'y of all candidates; every round solves a sub-block of them
+    (minimum-norm when singular), so the rows are read once.
     """
-    train = prep.rows.filter(F.col("split") == "train")
-    n, _, _, cov, cross, _ = centred_moments(train, cands)
+    n, _, _, cov, cross, _ = centred_moments(train, cands, label)
     alive = list(range(len(cands)))
     eliminated = {}
     rnd = 0
     while len(alive) > keep:
         rnd += 1
         idx = alive
-        w = linalg.ols_min_norm(cov[[[i] for i in idx], idx], cross[idx])
+        w = linalg.ols_min_norm(cov[np.ix_(idx, idx)], cross[idx])
         worst = min(range(len(idx)), key=lambda k: (abs(w[k]), cands[idx[k]]))
         eliminated[cands[idx[worst]]] = rnd
         alive = [i for k, i in enumerate(idx) if k != worst]
     return [(c, eliminated.get(c), c not in eliminated) for c in cands]
 
 
+def recursive_elimination(prep: Prepared, cands: list[str], keep: int = SELECT_K):
+    return eliminate(prep.rows.filter(F.col("split") == "train"), cands, "target", keep)
+
+
 def recursive_feature_elimination(spark: SparkSession, root: str) -> DataFrame:
     prep = prepare(spark, root)
     rows = recursive_elimination(prep, selection_candidates(prep))
