@@ -130,14 +130,15 @@ def fit_candidate(prep: Prepared, name: str, splits: tuple[str, ...] = ("train",
         return fit_ridge(design, feats, ALPHA)
     if name == "Lasso":
         return fit_lasso(design, feats, ALPHA)
+    if name not in ("RandomForest", "BoostedLeafwise", "BoostedDepthwise"):
+        raise ValueError(f"unknown candidate {name}")
     design = design.persist()
-    if name == "RandomForest":
-        return fit_forest(design, feats)
-    if name == "BoostedLeafwise":
-        return fit_boosted(design, feats, "leafwise")
-    if name == "BoostedDepthwise":
-        return fit_boosted(design, feats, "depthwise")
-    raise ValueError(f"unknown candidate {name}")
+    try:
+        if name == "RandomForest":
+            return fit_forest(design, feats)
+        return fit_boosted(design, feats, "leafwise" if name == "BoostedLeafwise" else "depthwise")
+    finally:
+        design.unpersist()
 
 
 def predictions(prep: Prepared, model, split: str = "test") -> DataFrame:
@@ -295,8 +296,10 @@ def selection_candidates(prep: Prepared) -> list[str]:
 
 def forest_ranking(prep: Prepared, cands: list[str]) -> list[tuple[str, float, int]]:
     train = prep.rows.filter(F.col("split") == "train").persist()
-    model = fit_forest(train, cands, SELECTION_FOREST, name="SelectionForest")
-    imp = model.importances()
+    try:
+        imp = fit_forest(train, cands, SELECTION_FOREST, name="SelectionForest").importances()
+    finally:
+        train.unpersist()
     order = sorted(zip(cands, imp), key=lambda fi: (-fi[1], fi[0]))
     return [(f, float(v), r + 1) for r, (f, v) in enumerate(order)]
 
