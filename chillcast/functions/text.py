@@ -63,6 +63,12 @@ def is_closing(dia: Column, hora: Column) -> Column:
     return dia.isNotNull() & F.coalesce(hora.contains(CLOSING_MARKER), F.lit(False))
 
 
+def closing_filter(dia: Column, hora: Column) -> Column:
+    """``is_closing`` as a row filter: a null test drops the row, so no
+    coalesce is needed and Parquet receives the substring predicate."""
+    return dia.isNotNull() & hora.contains(CLOSING_MARKER)
+
+
 def measure_name(sheet: Column, metric: Column) -> Column:
     """Daily measure name: the sheet and the column title joined by '_'."""
     return F.concat(sheet, F.lit("_"), metric)

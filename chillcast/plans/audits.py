@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from ..functions.calendar import month_start
 from ..functions.fingerprint import fingerprint_columns
-from ..functions.text import CLOSING_MARKER, has_error_token, measure_name, text_to_number
+from ..functions.text import (CLOSING_MARKER, closing_filter, has_error_token, measure_name,
+                              text_to_number)
 from ..operators.joins import join_dimension
 from ..sources.tables import METER_CELLS, Tables
 from .daily import CLOSING_CTE, closing_values
@@ -75,8 +76,7 @@ def duplicate_cells_report(spark: SparkSession, root: str) -> DataFrame:
     all_cols = [f.name for f in METER_CELLS.fields]
     repeats = (cells.groupBy(*all_cols).agg(F.count(F.lit(1)).alias("copies"))
                .groupBy("file_id").agg(F.sum(F.col("copies") - 1).alias("repeated_rows")))
-    closing = cells.filter(F.col("dia").isNotNull()
-                           & F.coalesce(F.col("hora").contains(CLOSING_MARKER), F.lit(False)))
+    closing = cells.filter(closing_filter(F.col("dia"), F.col("hora")))
     doubled = (closing.select("file_id", "sheet", "dia", "row_no").distinct()
                .groupBy("file_id", "sheet", "dia").agg(F.count(F.lit(1)).alias("rows"))
                .filter(F.col("rows") >= 2)

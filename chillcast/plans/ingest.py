@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.text import cell_number, is_closing
+from ..functions.text import cell_number, closing_filter, is_closing
 from ..operators.joins import checked_broadcast, join_dimension
 from ..sources.tables import Tables
 
@@ -77,7 +77,7 @@ def closing_readings(meter_cells: DataFrame, sheet_headers: DataFrame) -> DataFr
     The closing test runs before the distinct so only closing rows shuffle.
     """
     cells = data_sheet_cells(
-        meter_cells.filter(is_closing(F.col("dia"), F.col("hora"))), sheet_headers)
+        meter_cells.filter(closing_filter(F.col("dia"), F.col("hora"))), sheet_headers)
     return with_reading_columns(distinct_cells(cells))
 
 
