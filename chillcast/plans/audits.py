@@ -183,17 +183,20 @@ def table_fingerprint(spark: SparkSession, root: str) -> DataFrame:
 
 def dataset_manifest(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
     """Per split of the model table: rows, sites, day range, width and fingerprint."""
-    rows = model_table(spark, root).model_table
+    manifest = manifest_of(model_table(spark, root).model_table)
+    if out_path:
+        manifest.write.mode("overwrite").parquet(out_path)
+    return manifest
+
+
+def manifest_of(rows: DataFrame) -> DataFrame:
     fp = fingerprint_columns(rows, MODEL_TABLE_COLUMNS)
     manifest = rows.groupBy("split").agg(
         fp[0], F.countDistinct("site_id").alias("sites"),
         F.min("day").alias("first_day"), F.max("day").alias("last_day"),
         F.lit(len(MODEL_TABLE_COLUMNS)).alias("columns"), fp[1])
-    manifest = manifest.select("split", "rows", "sites", "first_day", "last_day", "columns",
-                               "fingerprint")
-    if out_path:
-        manifest.write.mode("overwrite").parquet(out_path)
-    return manifest
+    return manifest.select("split", "rows", "sites", "first_day", "last_day", "columns",
+                           "fingerprint")
 
 
 class IncompleteData(ValueError):

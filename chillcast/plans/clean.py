@@ -14,6 +14,7 @@ are the only values that reach the driver.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,7 @@ from .daily import DAILY_CTE, DailyTable, build_daily, closing_values, unpivot_d
 from ..sources.tables import Tables
 
 KEYS = ["site_id"]
+log = logging.getLogger(__name__)
 
 
 @dataclass
@@ -55,6 +57,7 @@ def clean_daily(daily: DailyTable, limit: float = N.IMPLAUSIBLE_LIMIT,
           for i, m in enumerate(measures)]).first()
     n = stats["__n"]
     removed = stats["__all"] - n
+    log.info("removed %d site-days at or above the %s limit or without a total", removed, limit)
     kept, dropped = [], []
     for i, m in enumerate(measures):
         if m == N.TARGET:

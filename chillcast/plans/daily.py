@@ -316,3 +316,13 @@ SELECT measure,
   contains(lower(measure), 'unnamed') AS is_unnamed
 FROM (SELECT DISTINCT measure FROM closing)
 """
+
+
+def write_daily_table(spark: SparkSession, root: str, out_dir: str) -> DailyTable:
+    """Build the daily table and write it, wide and long, with its drop report."""
+    table = daily_table(spark, root)
+    out = out_dir.rstrip("/")
+    table.wide.write.mode("overwrite").parquet(f"{out}/daily_wide")
+    table.long.write.mode("overwrite").parquet(f"{out}/daily")
+    table.dropped_report(spark).write.mode("overwrite").parquet(f"{out}/dropped_measures")
+    return table

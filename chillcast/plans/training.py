@@ -356,3 +356,23 @@ def select_features(spark: SparkSession, root: str) -> DataFrame:
     rows = selected_features(prepare(spark, root))
     return spark.createDataFrame(
         rows, "position int, feature string, from_forest boolean, from_elimination boolean")
+
+
+def write_prepared_dataset(spark: SparkSession, root: str, out_dir: str) -> Prepared:
+    """Run the preparation job and write everything modelling reads.
+
+    Writes the unscaled model table with its kept measures, the scaler fitted
+    on train rows with its ordered feature list, the scaled train and test
+    sets keyed by site and day, and the dataset manifest; fails before
+    writing the scaled sets if a partially missing feature remains.
+    """
+    from .audits import assert_complete, completeness_report, manifest_of
+    prep = prepare(spark, root)
+    out = out_dir.rstrip("/")
+    prep.rows.write.mode("overwrite").partitionBy("split").parquet(f"{out}/model_table")
+    assert_complete(completeness_report(prep.rows.filter(F.col("split").isin("train", "test"))))
+    prep.scaler.to_frame(spark).write.mode("overwrite").parquet(f"{out}/scaler")
+    for split in ("train", "test"):
+        prep.design(split).write.mode("overwrite").parquet(f"{out}/{split}")
+    manifest_of(prep.table.model_table).write.mode("overwrite").parquet(f"{out}/manifest")
+    return prep
