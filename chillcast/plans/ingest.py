@@ -78,6 +78,10 @@ def closing_readings(meter_cells: DataFrame, sheet_headers: DataFrame) -> DataFr
     """
     cells = data_sheet_cells(
         meter_cells.filter(closing_filter(F.col("dia"), F.col("hora"))), sheet_headers)
+    # Hash-partition once by (site, sheet, day): the distinct groups by a
+    # superset of these keys and the winner window partitions by exactly
+    # them, so both reuse this one exchange.
+    cells = cells.repartition("site_id", "sheet", "dia")
     return with_reading_columns(distinct_cells(cells))
 
 
