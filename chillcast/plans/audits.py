@@ -90,8 +90,11 @@ def duplicate_cells_report(spark: SparkSession, root: str) -> DataFrame:
 def validate_cumulative_counters(spark: SparkSession, root: str) -> DataFrame:
     """Readings where a within-day counter goes down compared with its previous reading."""
     t = Tables(spark, root)
-    r = readings(t.meter_cells, t.sheet_headers).filter(
-        F.col("day").isNotNull() & F.col("number").isNotNull())
+    cells = data_sheet_cells(t.meter_cells.filter(F.col("dia").isNotNull()), t.sheet_headers)
+    # One exchange by the counter key serves both the repeat removal (a
+    # superset of the key) and the per-counter window.
+    cells = cells.repartition("file_id", "sheet", "metric", "dia")
+    r = with_reading_columns(distinct_cells(cells)).filter(F.col("number").isNotNull())
     w = Window.partitionBy("file_id", "sheet", "metric", "day").orderBy("row_no")
     prev = r.withColumns({"previous_row_no": F.lag("row_no").over(w),
                           "previous_number": F.lag("number").over(w)})
