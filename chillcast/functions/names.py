@@ -71,6 +71,25 @@ def is_unnamed(name: str) -> bool:
     return UNNAMED_MARK in name.lower()
 
 
+def select_measures(names: list[str], all_of: tuple[str, ...] = (), any_of: tuple[str, ...] = (),
+                    none_of: tuple[str, ...] = (), ignore_case: bool = False,
+                    first: bool = False) -> list[str]:
+    """Measure names matching substring rules, in the given order.
+
+    A name is kept when it contains every word of ``all_of``, at least one of
+    ``any_of`` (when given) and none of ``none_of``; ``first`` keeps only the
+    first match in name order.
+    """
+    def norm(x: str) -> str:
+        return x.lower() if ignore_case else x
+
+    picked = [n for n in names
+              if all(norm(w) in norm(n) for w in all_of)
+              and (not any_of or any(norm(w) in norm(n) for w in any_of))
+              and not any(norm(w) in norm(n) for w in none_of)]
+    return sorted(picked)[:1] if first else picked
+
+
 def _any(conds: list[Column]) -> Column:
     return reduce(lambda a, b: a | b, conds)
 

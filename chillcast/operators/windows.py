@@ -51,3 +51,17 @@ def rolling_mean_expr(c: Column, size: int, keys: list[str], order: str = "day")
     """Mean over the row and the ``size - 1`` before it; null until the frame holds ``size`` values."""
     w = series_window(keys, order).rowsBetween(1 - size, Window.currentRow)
     return F.when(F.count(c).over(w) == size, F.avg(c).over(w))
+
+
+def next_day_value(df: DataFrame, value: str, keys: list[str], order: str = "day",
+                   calendar: bool = False, out: str = "target") -> DataFrame:
+    """Add the series' next value as ``out``.
+
+    By default the next row counts, whatever the gap; with ``calendar`` only a
+    row dated exactly one day later does, so a gap leaves the label null.
+    """
+    nxt = lead_expr(F.col(value), 1, keys, order)
+    if not calendar:
+        return df.withColumn(out, nxt)
+    nxt_day = lead_expr(F.col(order), 1, keys, order)
+    return df.withColumn(out, F.when(nxt_day == F.date_add(F.col(order), 1), nxt))

@@ -424,6 +424,22 @@ def approx_qq_points(spark: SparkSession, root: str) -> DataFrame:
     return approx_qq_points_of(_clean_y(spark, root))
 
 
+def scatter_bins_of(points: DataFrame, x: str, y: str, bins: int = SCATTER_BINS) -> DataFrame:
+    """2-D equal-width bin counts of two columns over rows where both are present.
+
+    The table behind a scatter chart at any size, e.g. residual against
+    prediction for the holdout residuals.
+    """
+    pts = points.select(F.col(x).alias("x"), F.col(y).alias("y")).filter(
+        F.col("x").isNotNull() & F.col("y").isNotNull())
+    r = pts.agg(F.min("x"), F.max("x"), F.min("y"), F.max("y")).first()
+    if r[0] is None:
+        return pts.sparkSession.createDataFrame([], "x_bin int, y_bin int, count long")
+    return (pts.groupBy(equal_width_bin(F.col("x"), r[0], r[1], bins).alias("x_bin"),
+                        equal_width_bin(F.col("y"), r[2], r[3], bins).alias("y_bin"))
+            .agg(F.count(F.lit(1)).alias("count")))
+
+
 def scatter_bins(spark: SparkSession, root: str, bins: int = SCATTER_BINS) -> DataFrame:
     """2-D bin counts of refrigeration energy against its most correlated measure."""
     daily = _daily(spark, root)
@@ -433,13 +449,9 @@ def scatter_bins(spark: SparkSession, root: str, bins: int = SCATTER_BINS) -> Da
     if best is None:
         return spark.createDataFrame([], schema)
     xm = best["measure"]
-    pts = (daily.wide.select(N.col(xm).alias("x"), N.col(N.TARGET).alias("y"))
-           .filter(F.col("x").isNotNull() & F.col("y").isNotNull()))
-    r = pts.agg(F.min("x"), F.max("x"), F.min("y"), F.max("y")).first()
-    return (pts.groupBy(equal_width_bin(F.col("x"), r[0], r[1], bins).alias("x_bin"),
-                        equal_width_bin(F.col("y"), r[2], r[3], bins).alias("y_bin"))
-            .agg(F.count(F.lit(1)).alias("count"))
-            .select(F.lit(xm).alias("x_measure"), "x_bin", "y_bin", "count"))
+    pts = daily.wide.select(N.col(xm).alias("x"), N.col(N.TARGET).alias("y"))
+    return scatter_bins_of(pts, "x", "y", bins).select(F.lit(xm).alias("x_measure"), "x_bin",
+                                                        "y_bin", "count")
 
 
 def area_means(spark: SparkSession, root: str) -> DataFrame:

@@ -206,3 +206,41 @@ def test_approximate_density_within_bound(spark):
     x0 = vals.min()
     brute = np.exp(-0.5 * ((x0 - vals) / h) ** 2).sum() / (len(vals) * h * math.sqrt(2 * math.pi))
     assert exact[0] == pytest.approx(brute, rel=1e-9)
+
+
+def test_calendar_label_needs_the_next_day(spark):
+    from chillcast.operators.windows import next_day_value
+    df = spark.createDataFrame([(1, day(1), 10.0), (1, day(2), 20.0), (1, day(5), 50.0)],
+                               "site_id bigint, day date, y double")
+    rows = next_day_value(df, "y", ["site_id"], calendar=True).orderBy("day").collect()
+    assert [r.target for r in rows] == [20.0, None, None]
+    rows = next_day_value(df, "y", ["site_id"]).orderBy("day").collect()
+    assert [r.target for r in rows] == [20.0, 50.0, None]
+
+
+def test_select_measures_by_name_rules():
+    from chillcast.functions.names import select_measures
+    names = ["Produccion_Hl Envasado L1", "Produccion_Hl Mosto Frio", "Consolidado KPI_EE Frio / Hl",
+             "Totalizadores Energia_KW Mycom 7 Comp B", "Totalizadores Energia_KW Mycom 7 Comp A"]
+    assert select_measures(names, all_of=("Hl ",), none_of=("Most",)) == [names[0]]
+    assert select_measures(names, all_of=("mycom 7",), ignore_case=True, first=True) == [names[4]]
+    assert select_measures(names, any_of=("kpi",), ignore_case=True) == [names[2]]
+
+
+def test_scatter_bins_of_counts_every_point(spark):
+    from chillcast.plans.profile import scatter_bins_of
+    df = spark.createDataFrame([(float(i), float(i % 7)) for i in range(100)] + [(None, 1.0)],
+                               "p double, r double")
+    rows = scatter_bins_of(df, "p", "r", bins=10).collect()
+    assert sum(r["count"] for r in rows) == 100
+    assert {r.x_bin for r in rows} == set(range(1, 11))
+
+
+def test_frame_round_trip(spark, tmp_path):
+    from chillcast.sources.io import read_frame, write_frame
+    df = spark.createDataFrame([(1, day(1), 2.5), (2, day(2), None)],
+                               "site_id bigint, day date, x double")
+    for fmt in ("parquet", "csv"):
+        path = write_frame(df, str(tmp_path / fmt), fmt)
+        back = read_frame(spark, path, fmt, schema=df.schema)
+        assert sorted(back.collect()) == sorted(df.collect())
