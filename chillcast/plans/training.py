@@ -376,3 +376,21 @@ def write_prepared_dataset(spark: SparkSession, root: str, out_dir: str) -> Prep
         prep.design(split).write.mode("overwrite").parquet(f"{out}/{split}")
     manifest_of(prep.table.model_table).write.mode("overwrite").parquet(f"{out}/manifest")
     return prep
+
+
+def _lasso_holdout(spark: SparkSession, root: str) -> DataFrame:
+    prep = prepare(spark, root)
+    model = fit_candidate(prep, "Lasso")
+    return predictions(prep, model).withColumn("residual", F.col("target") - F.col("prediction"))
+
+
+def lasso_residual_histogram(spark: SparkSession, root: str, bins: int = 30) -> DataFrame:
+    """30 equal-width bins of the shipped lasso's test-year residuals (fitted on train only)."""
+    from .profile import histogram_of
+    return histogram_of(_lasso_holdout(spark, root).select(F.col("residual").alias("value")), bins)
+
+
+def lasso_residual_scatter(spark: SparkSession, root: str, bins: int = 20) -> DataFrame:
+    """2-D bin counts of the lasso's test-year residual against its prediction."""
+    from .profile import scatter_bins_of
+    return scatter_bins_of(_lasso_holdout(spark, root), "prediction", "residual", bins)

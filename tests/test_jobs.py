@@ -68,3 +68,12 @@ def test_upsert_equals_full_build_file_by_file(spark, root, tmp_path):
     cutoff = dt.datetime(2023, 1, 1, tzinfo=dt.timezone.utc)
     got = upsert.upsert_daily_table(spark, root, cutoff, str(tmp_path / "t"), file_by_file=True)
     assert sorted(tuple(r) for r in got.collect()) == expected
+
+
+def test_lasso_residual_tables_cover_every_test_row(spark, root):
+    hist = training.lasso_residual_histogram(spark, root).collect()
+    scatter = training.lasso_residual_scatter(spark, root).collect()
+    prep = training.prepare(spark, root)
+    n = prep.rows.filter("split = 'test'").count()
+    assert len(hist) == 30 and sum(r["count"] for r in hist) == n
+    assert sum(r["count"] for r in scatter) == n
