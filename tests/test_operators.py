@@ -244,3 +244,11 @@ def test_frame_round_trip(spark, tmp_path):
         path = write_frame(df, str(tmp_path / fmt), fmt)
         back = read_frame(spark, path, fmt, schema=df.schema)
         assert sorted(back.collect()) == sorted(df.collect())
+
+
+def test_broadcast_only_within_budget(spark):
+    from chillcast.operators.joins import fits_broadcast, row_width
+    df = spark.range(1000).selectExpr("id", "cast(id as string) as s")
+    assert row_width(df.schema) == 16 + 8 + 48
+    assert fits_broadcast(df, max_bytes=1000 * 72)
+    assert not fits_broadcast(df, max_bytes=999 * 72)
