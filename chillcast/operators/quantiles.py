@@ -1,11 +1,12 @@
 """Quantiles, fences and ranks.
 
 Exact quantiles interpolate linearly between order statistics (position
-(n - 1) * q, zero-based), as pandas does by default; Spark's ``percentile``
-aggregate computes them per group with map-side partial aggregation of value
-counts. Its memory grows with the distinct values of a group, so each report
-also has an approximate form on ``percentile_approx``, whose sketch is
-bounded in size and in rank error (1 / accuracy).
+(n - 1) * q, zero-based), as pandas does by default. They are computed in two
+passes (see ``exact_quantiles``) so that no task holds a whole group, unlike
+Spark's ``percentile`` aggregate, whose final merge keeps every distinct
+value of a group. Each report also has an approximate form on
+``percentile_approx``: one pass, bounded in size and in rank error
+(1 / accuracy).
 """
 
 from __future__ import annotations
@@ -34,10 +35,73 @@ def group_quantiles(df: DataFrame, value: str, groups: list[str], probs: list[fl
                     approx: bool = False) -> DataFrame:
     """Per group: n and the requested quantiles as columns q0, q1, ..."""
     v = F.col(value)
+    if not approx:
+        return exact_quantiles(df, value, groups, probs)
     return (df.filter(v.isNotNull()).groupBy(*groups)
             .agg(F.count(v).alias("n"), *quantile_exprs(v, probs, approx)))
 
 
+# Groups smaller than this are resolved from all their values.
+SMALL_GROUP = 4 * APPROX_ACCURACY
+
+
+def exact_quantiles(df: DataFrame, value: str, groups: list[str], probs: list[float]
+                    ) -> DataFrame:
+    """Exact linear-interpolation quantiles per group with bounded memory.
+
+    Pass 1 computes n and, from a mergeable sketch, two values per
+    probability that bracket the needed order statistics: the sketch's rank
+    error is at most n / accuracy, so its values at q - 2/accuracy and
+    q + 2/accuracy enclose ranks floor((n - 1) q) and the next one. Pass 2
+    counts the values below each bracket and equal to either edge, and
+    collects only the values strictly inside it (about 4 n / accuracy of
+    them, however many ties sit on the edges); the two order statistics are
+    then read exactly. Groups smaller than ``SMALL_GROUP`` use an open
+    bracket. No task ever holds a whole large group.
+    """
+    keys = groups or ["_all"]
+    vals = df.select(*(groups or [F.lit(0).alias("_all")]),
+                     F.col(value).alias("_v")).filter(F.col("_v").isNotNull())
+    eps = 2.0 / APPROX_ACCURACY
+    lo_p = [max(0.0, q - eps) for q in probs]
+    hi_p = [min(1.0, q + eps) for q in probs]
+    stats = vals.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.percentile_approx("_v", lo_p, APPROX_ACCURACY).alias("_lo"),
+        F.percentile_approx("_v", hi_p, APPROX_ACCURACY).alias("_hi"))
+    small = F.col("n") < SMALL_GROUP
+    brackets = stats.select(*keys, "n", F.posexplode(F.arrays_zip(
+        F.col("_lo").alias("lo"), F.col("_hi").alias("hi"),
+        F.array(*[F.lit(float(q)) for q in probs]).alias("q"))).alias("k", "b"))
+    brackets = brackets.select(
+        *keys, "n", "k", F.col("b.q").alias("q"),
+        F.when(small, F.lit(float("-inf"))).otherwise(F.col("b.lo")).alias("lo"),
+        F.when(small, F.lit(float("inf"))).otherwise(F.col("b.hi")).alias("hi"))
+    v, lo, hi = F.col("_v"), F.col("lo"), F.col("hi")
+    window = (vals.join(checked_broadcast(brackets), keys)
+              .groupBy(*keys, "k", "n", "q", "lo", "hi").agg(
+                  F.count_if(v < lo).alias("below"),
+                  F.count_if(v == lo).alias("at_lo"),
+                  F.count_if((v == hi) & (hi > lo)).alias("at_hi"),
+                  F.array_sort(F.collect_list(F.when((v > lo) & (v < hi), v))).alias("mid")))
+    h = (F.col("n") - 1) * F.col("q")
+    k0 = F.floor(h).cast("long")
+    k1 = F.least(k0 + 1, F.col("n") - 1)
+
+    def order_stat(k):
+        r = k - F.col("below")
+        r_mid = r - F.col("at_lo")
+        return (F.when(r < F.col("at_lo"), lo)
+                .when(r_mid < F.size("mid"), F.element_at("mid", (r_mid + 1).cast("int")))
+                .otherwise(hi))
+
+    v0, v1 = order_stat(k0), order_stat(k1)
+    est = window.select(*keys, "n", "k", (v0 + (h - k0) * (v1 - v0)).alias("qv"))
+    pivoted = est.groupBy(*keys, "n").pivot("k", list(range(len(probs)))).agg(F.first("qv"))
+    return pivoted.select(*groups, "n", *[F.col(str(k)).cast("double").alias(f"q{k}")
+                                          for k in range(len(probs))])
+
+
 def fence_stats(df: DataFrame, value: str, groups: list[str], approx: bool = False,
                 k: float = 1.5) -> DataFrame:
     """Per group: n, p25, median, p75, fences, whiskers and outlier count.

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.names import col as qcol
-from .quantiles import APPROX_ACCURACY
+from .quantiles import group_quantiles
 
 
 @dataclass(frozen=True)
@@ -40,22 +40,26 @@ class RobustScaler:
 
 
 def fit_robust_scaler(train: DataFrame, features: list[str], approx: bool = False) -> RobustScaler:
-    """Fit on ``train``; features null on every row are left out."""
-    if approx:
-        q = [F.percentile_approx(qcol(f), [0.25, 0.5, 0.75], APPROX_ACCURACY).alias(f"q{k}")
-             for k, f in enumerate(features)]
-    else:
-        q = [F.percentile(qcol(f), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(f"q{k}")
-             for k, f in enumerate(features)]
-    row = train.agg(*q).first()
+    """Fit on ``train``; features null on every row are left out.
+
+    The features are unpivoted to (feature, value) so every feature's
+    quartiles come from one grouped quantile job: exact with bounded memory,
+    or from sketches when ``approx`` is set.
+    """
+    if not features:
+        return RobustScaler((), (), ())
+    long = train.select(F.explode(F.array(*[
+        F.struct(F.lit(f).alias("feature"), qcol(f).cast("double").alias("value"))
+        for f in features])).alias("fv")).select("fv.feature", "fv.value")
+    rows = {r["feature"]: r for r in
+            group_quantiles(long, "value", ["feature"], [0.25, 0.5, 0.75], approx).collect()}
     kept, centers, scales = [], [], []
-    for k, f in enumerate(features):
-        qs = row[f"q{k}"]
-        if qs is None or qs[1] is None:
+    for f in features:
+        r = rows.get(f)
+        if r is None or r["q1"] is None:
             continue
-        p25, med, p75 = (float(v) for v in qs)
-        spread = p75 - p25
+        spread = float(r["q2"]) - float(r["q0"])
         kept.append(f)
-        centers.append(med)
+        centers.append(float(r["q1"]))
         scales.append(spread if spread != 0 else 1.0)
     return RobustScaler(tuple(kept), tuple(centers), tuple(scales))

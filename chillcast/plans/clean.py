@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import names as N
+from ..operators.quantiles import group_quantiles
 from ..operators.windows import backward_fill, forward_fill
 from ..session import materialize
 from .daily import DAILY_CTE, DailyTable, build_daily, closing_values, unpivot_daily
@@ -71,10 +72,11 @@ def clean_daily(daily: DailyTable, limit: float = N.IMPLAUSIBLE_LIMIT,
     table = kept_rows.select("site_id", "day", *[N.col(m) for m in kept])
     table = backward_fill(forward_fill(table, kept, KEYS), kept, KEYS)
     table = materialize(table)
-    medians = table.agg(*[F.percentile(N.col(m), 0.5).alias(f"m{i}")
-                          for i, m in enumerate(kept)]).first()
-    fills = {m: F.coalesce(N.col(m), F.lit(medians[f"m{i}"]).cast("double"))
-             for i, m in enumerate(kept) if medians[f"m{i}"] is not None}
+    long = table.unpivot(["site_id", "day"], [N.col(m) for m in kept], "measure", "value")
+    medians = {r["measure"]: r["q0"]
+               for r in group_quantiles(long, "value", ["measure"], [0.5]).collect()}
+    fills = {m: F.coalesce(N.col(m), F.lit(medians[m]).cast("double"))
+             for m in kept if medians.get(m) is not None}
     if fills:
         table = table.withColumns(fills)
     return CleanTable(wide=table, measures=kept, removed_implausible=removed, dropped=dropped)

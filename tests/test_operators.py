@@ -252,3 +252,21 @@ def test_broadcast_only_within_budget(spark):
     assert row_width(df.schema) == 16 + 8 + 48
     assert fits_broadcast(df, max_bytes=1000 * 72)
     assert not fits_broadcast(df, max_bytes=999 * 72)
+
+
+@pytest.mark.parametrize("n", [7, 90_000])
+def test_exact_quantiles_match_numpy(spark, n):
+    from chillcast.operators import quantiles as Q
+    rng = np.random.default_rng(n)
+    vals = np.round(rng.normal(10, 3, n), 1)
+    vals[: n // 3] = 0.0
+    df = spark.createDataFrame([("g", float(v)) for v in vals] + [("h", 1.0), ("h", None)],
+                               "g string, value double")
+    probs = [0.0, 0.25, 0.5, 0.9, 1.0]
+    got = {r.g: r for r in Q.exact_quantiles(df, "value", ["g"], probs).collect()}
+    assert got["g"].n == n
+    for k, q in enumerate(probs):
+        assert got["g"][f"q{k}"] == pytest.approx(np.quantile(vals, q), rel=1e-12, abs=1e-12)
+        assert got["h"][f"q{k}"] == 1.0
+    whole = Q.exact_quantiles(df.filter("g = 'g'"), "value", [], probs).first()
+    assert whole.q2 == pytest.approx(np.quantile(vals, 0.5))
