@@ -17,7 +17,7 @@ from ..functions.text import (CLOSING_MARKER, closing_filter, has_error_token, m
 from ..operators.joins import join_dimension
 from ..sources.tables import METER_CELLS, Tables
 from .daily import CLOSING_CTE, closing_values
-from .features import MODEL_TABLE_COLUMNS, model_table
+from .features import MODEL_ROWS_CTE, MODEL_TABLE_COLUMNS, model_table
 from .ingest import (CELL_COLUMNS, READINGS_CTE, closing_readings, data_sheet_cells,
                      distinct_cells, readings, with_reading_columns)
 
@@ -381,3 +381,43 @@ SELECT count(*) AS rows,
             AS VARCHAR) AS fingerprint
 FROM txt
 """
+
+COMPLETENESS_CHECK_SQL = "WITH " + MODEL_ROWS_CTE + """,
+rows_tt AS (SELECT * FROM model_rows WHERE split IN ('train', 'test')),
+counts AS (
+  UNPIVOT (SELECT count(*) - count(y) AS y, count(*) - count(day_of_week) AS day_of_week,
+                  count(*) - count(month) AS month, count(*) - count(is_weekend) AS is_weekend,
+                  count(*) - count(lag_1) AS lag_1, count(*) - count(lag_7) AS lag_7,
+                  count(*) - count(rolling_7) AS rolling_7,
+                  count(*) - count(rolling_30) AS rolling_30,
+                  count(*) - count(hl_total) AS hl_total,
+                  count(*) - count(ee_frio_por_hl) AS ee_frio_por_hl,
+                  count(*) - count(meta_frio_promedio) AS meta_frio_promedio,
+                  count(*) - count(eficiencia_frio) AS eficiencia_frio,
+                  count(*) - count(inter_resto_x_mycom7) AS inter_resto_x_mycom7,
+                  count(*) - count(inter_agua_cond_x_frio) AS inter_agua_cond_x_frio,
+                  count(*) - count(target) AS target
+           FROM rows_tt)
+  ON COLUMNS(*) INTO NAME "column" VALUE nulls
+)
+SELECT "column", nulls, nulls = (SELECT count(*) FROM rows_tt) AND nulls > 0 AS all_null
+FROM counts
+"""
+
+DATASET_MANIFEST_SQL = "WITH " + MODEL_ROWS_CTE + r""",
+txt AS (
+  SELECT split, site_id, day, md5(concat_ws('|',
+    CAST(site_id AS VARCHAR), strftime(day, '%Y-%m-%d'),
+    """ + ", ".join(
+        f"coalesce(CASE WHEN round_even({c}, 6) = 0 THEN '0.000000' ELSE "
+        f"CAST(CAST(round_even({c}, 6) AS DECIMAL(38, 6)) AS VARCHAR) END, '\\N')"
+        if c not in ("day_of_week", "month", "is_weekend") else
+        f"coalesce(CAST({c} AS VARCHAR), '\\N')"
+        for c in MODEL_TABLE_COLUMNS[2:-1]) + r""", split)) AS h
+  FROM model_rows
+)
+SELECT split, count(*) AS rows, count(DISTINCT site_id) AS sites, min(day) AS first_day,
+       max(day) AS last_day, 18 AS columns,
+       CAST(sum(CAST(('0x' || substr(h, 1, 15)) AS BIGINT)::HUGEINT) AS VARCHAR) AS fingerprint
+FROM txt GROUP BY split
+"""

@@ -26,7 +26,7 @@ from ..operators.models import (LinearModel, SELECTION_FOREST, TreeModel, centre
 from ..operators.scaler import RobustScaler, fit_robust_scaler
 from ..session import materialize, work_path
 from ..sources.store import ModelStore
-from .features import FEATURES, MODEL_TABLE_COLUMNS, ModelTable, model_table
+from .features import FEATURES, MODEL_ROWS_CTE, MODEL_TABLE_COLUMNS, ModelTable, model_table
 
 log = logging.getLogger(__name__)
 
@@ -394,3 +394,42 @@ def lasso_residual_scatter(spark: SparkSession, root: str, bins: int = 20) -> Da
     """2-D bin counts of the lasso's test-year residual against its prediction."""
     from .profile import scatter_bins_of
     return scatter_bins_of(_lasso_holdout(spark, root), "prediction", "residual", bins)
+
+
+# DuckDB SQL stating the scaler and the scaled design; tests compare the jobs with it.
+_FEATURE_LIST = ", ".join(f"'{f}'" for f in FEATURES)
+SCALER_CTE = MODEL_ROWS_CTE + f""",
+train_long AS (
+  UNPIVOT (SELECT site_id, day, CAST(day_of_week AS DOUBLE) AS day_of_week,
+                  CAST(month AS DOUBLE) AS month, CAST(is_weekend AS DOUBLE) AS is_weekend,
+                  lag_1, lag_7, rolling_7, rolling_30, hl_total, ee_frio_por_hl,
+                  meta_frio_promedio, eficiencia_frio, inter_resto_x_mycom7,
+                  inter_agua_cond_x_frio
+           FROM model_rows WHERE split = 'train')
+  ON {_FEATURE_LIST.replace("'", "")} INTO NAME feature VALUE x
+),
+scaler AS (
+  SELECT feature, quantile_cont(x, 0.5) AS center,
+         CASE WHEN quantile_cont(x, 0.75) - quantile_cont(x, 0.25) = 0 THEN 1.0
+              ELSE quantile_cont(x, 0.75) - quantile_cont(x, 0.25) END AS scale
+  FROM train_long WHERE x IS NOT NULL GROUP BY feature
+)
+"""
+
+FIT_ROBUST_SCALER_SQL = "WITH " + SCALER_CTE + """
+SELECT feature, center, scale FROM scaler
+"""
+
+SCALE_MODEL_TABLE_SQL = "WITH " + SCALER_CTE + f""",
+design_long AS (
+  UNPIVOT (SELECT site_id, day, split, target, CAST(day_of_week AS DOUBLE) AS day_of_week,
+                  CAST(month AS DOUBLE) AS month, CAST(is_weekend AS DOUBLE) AS is_weekend,
+                  lag_1, lag_7, rolling_7, rolling_30, hl_total, ee_frio_por_hl,
+                  meta_frio_promedio, eficiencia_frio, inter_resto_x_mycom7,
+                  inter_agua_cond_x_frio
+           FROM model_rows WHERE split IN ('train', 'test'))
+  ON {_FEATURE_LIST.replace("'", "")} INTO NAME feature VALUE x
+)
+SELECT d.site_id, d.day, d.split, d.feature, (d.x - s.center) / s.scale AS scaled, d.target
+FROM design_long d JOIN scaler s USING (feature)
+"""

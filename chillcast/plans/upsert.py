@@ -19,6 +19,7 @@ from ..operators.joins import checked_broadcast
 from ..session import work_path
 from ..sources.tables import Tables
 from ..streaming.closing_store import ClosingStore
+from .daily import DAILY_CLOSING_VALUES_SQL
 
 DEFAULT_CUTOFF = dt.datetime(2023, 7, 10, 0, 0, 0, tzinfo=dt.timezone.utc)
 
@@ -47,3 +48,7 @@ def upsert_daily_table(spark: SparkSession, root: str, cutoff: dt.datetime = DEF
     upsert_files(store, t, t.workbooks.filter(received))
     upsert_files(store, t, t.workbooks.filter(~received), file_by_file=file_by_file)
     return store.table()
+
+
+# DuckDB SQL stating the merged table: the daily closing values of all files.
+UPSERT_DAILY_TABLE_SQL = DAILY_CLOSING_VALUES_SQL

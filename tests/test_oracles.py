@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from chillcast.plans import audits, clean, daily, features, ingest, profile
+from chillcast.plans import audits, clean, daily, features, forecast, ingest, profile, training
 from conftest import assert_frames_match, data_root, duck
 
 CASES = [
@@ -71,6 +71,18 @@ CASES += [
     ("area_means", profile.area_means, profile.AREA_MEANS_SQL, ["stage", "area"]),
     ("value_histogram", profile.value_histogram, profile.VALUE_HISTOGRAM_SQL, ["bin"]),
     ("kernel_density", profile.kernel_density, profile.KERNEL_DENSITY_SQL, ["point"]),
+    ("fit_robust_scaler", training.fit_robust_scaler_query, training.FIT_ROBUST_SCALER_SQL,
+     ["feature"]),
+    ("scale_model_table", training.scale_model_table, training.SCALE_MODEL_TABLE_SQL,
+     ["site_id", "day", "feature"]),
+    ("completeness_check", audits.completeness_check, audits.COMPLETENESS_CHECK_SQL, ["column"]),
+    ("dataset_manifest", audits.dataset_manifest, audits.DATASET_MANIFEST_SQL, ["split"]),
+    ("forecast_next_day", forecast.forecast_next_day, forecast.FORECAST_NEXT_DAY_SQL,
+     ["site_id", "day"]),
+    ("forecast_accuracy", forecast.forecast_accuracy, forecast.FORECAST_ACCURACY_SQL,
+     ["site_id"]),
+    ("naive_forecast_metrics", forecast.naive_forecast_metrics,
+     forecast.NAIVE_FORECAST_METRICS_SQL, ["site_id"]),
 ]
 
 
