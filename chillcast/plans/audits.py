@@ -14,7 +14,6 @@ from ..functions.calendar import month_start
 from ..functions.fingerprint import fingerprint_columns
 from ..functions.text import (CLOSING_MARKER, closing_filter, has_error_token, measure_name,
                               text_to_number)
-from ..operators.joins import join_dimension
 from ..sources.tables import METER_CELLS, Tables
 from .daily import CLOSING_CTE, closing_values
 from .features import MODEL_ROWS_CTE, MODEL_TABLE_COLUMNS, model_table

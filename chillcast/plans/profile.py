@@ -11,23 +11,21 @@ from __future__ import annotations
 
 import math
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import names as N
 from ..functions.calendar import day_of_week, month_start
 from ..functions.stats import normal_density, normal_quantile, pearson
-from ..functions.text import ERROR_TOKENS, has_error_token, matching_error_tokens, measure_name
-from ..operators.joins import checked_broadcast, join_dimension
+from ..functions.text import has_error_token, matching_error_tokens, measure_name
+from ..operators.joins import join_dimension
 from ..operators.linalg import vif_from_gram
 from ..operators.moments import moment_matrices, pairwise_correlation
-from ..operators.quantiles import fence_stats, global_positions, group_quantiles
-from ..session import materialize
+from ..operators.quantiles import fence_stats, global_positions
 from ..sources.tables import Tables
 from .clean import CLEAN_CTE, clean_daily
 from .daily import DAILY_CTE, DailyTable, build_daily, closing_values
-from .ingest import data_sheet_cells, distinct_cells, with_reading_columns
+from .ingest import data_sheet_cells, distinct_cells
 
 HIST_BINS = 30
 SCATTER_BINS = 20

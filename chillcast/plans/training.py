@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from ..functions import names as N
 from ..operators import linalg
-from ..operators.models import (LinearModel, SELECTION_FOREST, TreeModel, centred_moments,
+from ..operators.models import (LinearModel, SELECTION_FOREST, centred_moments,
                                 fit_boosted, fit_forest, fit_lasso, fit_ridge, regression_metrics)
 from ..operators.scaler import RobustScaler, fit_robust_scaler
 from ..session import materialize, work_path

@@ -6,10 +6,6 @@ workbooks, a sheet without a time column and an unreadable file.
 
 from __future__ import annotations
 
-import datetime as dt
-import os
-import tempfile
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -17,7 +13,6 @@ from chillcast.functions import names as N
 from chillcast.plans.clean import clean_daily
 from chillcast.plans.daily import build_daily, closing_values
 from chillcast.plans.ingest import readings, rejects
-from chillcast.sources.tables import METER_CELLS
 from chillcast.streaming.closing_store import ClosingStore, closing_candidates
 from helpers import cells, day, headers, workbooks
 
