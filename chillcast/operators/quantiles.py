@@ -56,12 +56,21 @@ def exact_quantiles(df: DataFrame, value: str, groups: list[str], probs: list[fl
     counts the values below each bracket and equal to either edge, and
     collects only the values strictly inside it (about 4 n / accuracy of
     them, however many ties sit on the edges); the two order statistics are
-    then read exactly. Groups smaller than ``SMALL_GROUP`` use an open
-    bracket. No task ever holds a whole large group.
+    then read exactly. When every group is smaller than ``SMALL_GROUP`` (a
+    first count tells), one pass of Spark's exact ``percentile`` is used
+    instead, since its memory is then bounded too; within the bracket path,
+    small groups use an open bracket. No task ever holds a whole large group.
     """
     keys = groups or ["_all"]
     vals = df.select(*(groups or [F.lit(0).alias("_all")]),
                      F.col(value).alias("_v")).filter(F.col("_v").isNotNull())
+    largest = vals.groupBy(*keys).count().agg(F.max("count")).first()[0]
+    if largest is None or largest < SMALL_GROUP:
+        # Every group is small: Spark's exact percentile holds at most
+        # SMALL_GROUP values per group, so one pass suffices.
+        return (vals.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"),
+                                        *quantile_exprs(F.col("_v"), probs))
+                .select(*groups, "n", *[f"q{k}" for k in range(len(probs))]))
     eps = 2.0 / APPROX_ACCURACY
     lo_p = [max(0.0, q - eps) for q in probs]
     hi_p = [min(1.0, q + eps) for q in probs]
