@@ -128,5 +128,5 @@ def unnamed_expr(name: Column) -> Column:
 
 
 def col(name: str) -> Column:
-    """Reference a column whose name may hold dots or spaces."""
+    """A column by name, quoted so names with dots or spaces work."""
     return F.col("`" + name.replace("`", "``") + "`")
