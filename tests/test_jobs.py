@@ -77,3 +77,27 @@ def test_lasso_residual_tables_cover_every_test_row(spark, root):
     n = prep.rows.filter("split = 'test'").count()
     assert len(hist) == 30 and sum(r["count"] for r in hist) == n
     assert sum(r["count"] for r in scatter) == n
+
+
+def test_correlation_screen_is_exact_below_its_sample_size(spark, root):
+    from chillcast.plans import profile
+    exact = {(r.a, r.b): (r.n, r.r) for r in profile.correlation_matrix(spark, root).collect()}
+    screen = profile.approx_correlation_screen(spark, root).collect()
+    assert {r.sample_fraction for r in screen} == {1.0}
+    assert {(r.a, r.b): (r.n, r.r) for r in screen} == exact
+
+
+def test_approximate_scaler_quantiles_respect_the_rank_bound(spark, root):
+    import numpy as np
+    prep = training.prepare(spark, root)
+    approx = {r.feature: (r.center, r.scale)
+              for r in training.approx_robust_scaler(spark, root).collect()}
+    train = prep.rows.filter("split = 'train'").select(*approx).toPandas()
+    for f, (center, _) in approx.items():
+        vals = np.sort(train[f].dropna().to_numpy())
+        lo = np.searchsorted(vals, center, side="left") + 1
+        hi = np.searchsorted(vals, center, side="right")
+        target = 0.5 * len(vals)
+        assert center in set(vals)
+        assert min(abs(lo - target), abs(hi - target), 0 if lo <= target <= hi else 1e9) \
+            <= max(1, 0.001 * len(vals))
