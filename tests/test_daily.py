@@ -159,3 +159,22 @@ def test_stream_restarts_from_saved_progress(spark, inputs, tmp_path):
         q = start_daily_ingest(cell_stream(spark, str(source / "*"), 1), h, w, table, ckpt)
         q.awaitTermination()
     assert _closing_rows(spark, ClosingStore(spark, table)) == expected
+
+
+def test_error_monitor_counts_repeats_once_across_batches_and_restarts(spark, inputs, tmp_path):
+    import datetime as dt
+    from chillcast.streaming.jobs import cell_stream, error_counts, start_error_monitor
+    _, h, _ = inputs
+    t0 = dt.datetime(2024, 1, 2, 8, 0, 0)
+    first = [(1, 10, EE, 7, day(1), "23:59", "Frio (Kw)", "#REF!", None, t0),
+             (1, 10, EE, 8, day(1), "23:59", "Frio (Kw)", None, 5.0, t0)]
+    # the same row again, delivered in a later file (a loader retry)
+    second = [first[0], (1, 10, EE, 9, day(2), "23:59", "Frio (Kw)", None, 6.0,
+                         t0 + dt.timedelta(days=1))]
+    source, counts, ckpt = tmp_path / "src", str(tmp_path / "counts"), str(tmp_path / "ckpt")
+    for k, rows in enumerate([first, second]):
+        cells(spark, rows).coalesce(1).write.parquet(str(source / f"part-{k}"))
+        q = start_error_monitor(cell_stream(spark, str(source / "*"), 1), h, counts, ckpt)
+        q.awaitTermination()
+    got = {(r.load_day.day, r.cells, r.error_cells) for r in error_counts(spark, counts).collect()}
+    assert got == {(2, 2, 1), (3, 1, 0)}
