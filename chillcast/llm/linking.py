@@ -29,8 +29,8 @@ def connected(edges: DataFrame) -> DataFrame:
     ones, to its smallest neighbour. The number of rounds grows with the
     logarithm of the longest path.
     """
-    edges = edges.where("a <> b").select(F.greatest("a", "b").alias("a"),
-                                         F.least("a", "b").alias("b")).distinct()
+    edges = checkpointed(edges.where("a <> b").select(
+        F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     before = None
     while True:
         both = edges.union(edges.select("b", "a"))
