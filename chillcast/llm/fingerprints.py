@@ -8,8 +8,7 @@ sets (Jaccard). A chain survives edits elsewhere in the text, and equal texts
 have equal fingerprints.
 
 Sets of very different sizes can't be alike, so documents are compared only
-within bands of set size, and a comparison stops once too many chains are
-missing.
+within bands of set size, and only if they share a chain that is rare in both.
 
 Defined results: a text's first words always count as anchored, so short texts
 have chains too; a text without words is known by a hash of its characters; a
@@ -31,7 +30,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chillcast.llm.tables import table
+from chillcast.llm.linking import candidate_groups, exact_links
+from chillcast.llm.shingles import jaccard_alike
+from chillcast.llm.tables import checkpointed, table
 
 #: Common words of English, French, German and Spanish.
 ANCHORS = frozenset("""
@@ -65,11 +66,8 @@ def chains(text: str) -> np.ndarray:
     return np.unique(np.array([digest(c) for c in found], dtype=np.uint32))
 
 
-def likeness(a: np.ndarray, b: np.ndarray, at_least: float = 0.0) -> float:
-    """Jaccard similarity of two fingerprints; 0.0 as soon as sizes rule out ``at_least``."""
-    small, large = sorted((len(a), len(b)))
-    if small < at_least * large:
-        return 0.0
+def likeness(a: np.ndarray, b: np.ndarray) -> float:
+    """Jaccard similarity of two fingerprints."""
     shared = len(np.intersect1d(a, b, assume_unique=True))
     return shared / (len(a) + len(b) - shared)
 
@@ -94,34 +92,37 @@ def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         mark, f"`{id_col}` {key}, chains array<bigint>")
 
 
-def alike_pairs(marked: DataFrame, id_col: str = "doc_id", at_least: float = 0.8) -> DataFrame:
-    """Pairs of different fingerprints that are alike: (a, b, similarity), smallest ids.
+def near_documents(marked: DataFrame, id_col: str = "doc_id", at_least: float = 0.8) -> DataFrame:
+    """(id, links, root) of the documents whose fingerprints are alike, but not equal, to others.
 
-    Documents with equal fingerprints count once, by their smallest id. In a
-    band of set size, two sets this alike share one of their rarest chains, so
-    only those are joined; what they fetch is compared in full.
+    ``marked`` comes from ``fingerprints``. Documents with equal fingerprints
+    count once, by their smallest id. Two sets this alike lie in the same or
+    the next band of set size, and share one of their rarest chains; documents
+    that meet so form candidate groups, in which all pairs are compared.
     """
-    sets = marked.groupBy("chains").agg(F.min(id_col).alias("id")).withColumn(
-        "n", F.size("chains"))
-    # bands grow by 1 / at_least, so a set's partners are in its own or the next band
-    sets = sets.withColumn("band", F.floor(F.log("n") / -np.log(at_least)).cast("int"))
-    listed = sets.select("id", "n", "band", F.explode("chains").alias("chain"))
-    rarity = listed.groupBy("chain").agg(F.count("*").alias("seen"))
-    rank = Window.partitionBy("id").orderBy("seen", "chain")
-    rarest = (listed.join(rarity, "chain").withColumn("rank", F.row_number().over(rank))
-              .where(F.col("rank") <= F.col("n") - F.ceil(at_least * F.col("n")) + 1))
-    left = rarest.select(F.col("id").alias("a"), "band", "chain")
-    right = rarest.select(F.col("id").alias("b"), F.explode(
-        F.array(F.col("band"), F.col("band") - 1, F.col("band") + 1)).alias("band"), "chain")
-    pairs = left.join(right, ["band", "chain"]).where("a < b").select("a", "b").distinct()
-    x = sets.select(F.col("id").alias("a"), F.col("chains").alias("x"))
-    y = sets.select(F.col("id").alias("b"), F.col("chains").alias("y"))
-    shared = F.size(F.array_intersect("x", "y"))
-    return (pairs.join(x, "a").join(y, "b")
-            .where(F.least(F.size("x"), F.size("y")) >= at_least * F.greatest(
-                F.size("x"), F.size("y")))
-            .withColumn("similarity", shared / (F.size("x") + F.size("y") - shared))
-            .where(F.col("similarity") >= at_least).select("a", "b", "similarity"))
+    sets = checkpointed(marked.groupBy("chains").agg(F.min(id_col).alias("id")).where(
+        "id is not null").withColumn("n", F.size("chains")))
+    # bands grow by 1 / at_least, so a set's partners are at most one band away
+    listed = sets.select("id", "n", F.floor(F.log("n") / -math.log(at_least)).cast("int").alias(
+        "band"), F.explode("chains").alias("chain"))
+    rarity = listed.groupBy("chain").agg(F.count("*").alias("seen")).where("seen > 1")
+    rank = Window.partitionBy("id").orderBy(F.coalesce("seen", F.lit(1)), "chain")
+    rarest = listed.join(rarity, "chain", "left").withColumn("rank", F.row_number().over(rank)).where(
+        F.col("rank") <= F.col("n") - F.ceil(at_least * F.col("n")) + 1).where("seen > 1")
+    bands = rarest.select("id", "chain", F.explode(F.array("band", F.col("band") + 1)).alias("band"))
+    first = bands.groupBy("chain", "band").agg(F.min("id").alias("b"))
+    groups = candidate_groups(bands.join(first, ["chain", "band"]).select(F.col("id").alias("a"), "b"))
+
+    def as_payload(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data = [np.array(c, dtype=np.uint64).tobytes() for c in batch.column(4).to_pylist()]
+            yield pa.RecordBatch.from_arrays(batch.columns[:4] + [pa.array(data, pa.binary())],
+                                             names=["root", "id", "n", "weight", "payload"])
+
+    members = groups.join(sets.select("id", "chains"), "id").select(
+        "root", "id", "n", F.lit(1).cast("long").alias("weight"), "chains").mapInArrow(
+        as_payload, "root long, id long, n long, weight long, payload binary")
+    return exact_links(members, jaccard_alike(at_least)).where("links > 0")
 
 
 def in_order(docs: DataFrame, id_col: str, text_col: str, parts: int) -> DataFrame:
