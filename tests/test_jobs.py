@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from chillcast.plans import daily, forecast, training, upsert
 from chillcast.sources.store import ModelStore, UnknownVersion
-from conftest import data_root
+from helpers import data_root
 
 
 @pytest.fixture(scope="module")

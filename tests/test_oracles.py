@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from chillcast.plans import audits, clean, daily, features, forecast, ingest, profile, training
-from conftest import assert_frames_match, data_root, duck
+from helpers import assert_frames_match, data_root, duck
 
 CASES = [
     ("ingest_workbook_cells", ingest.ingest_workbook_cells, ingest.INGEST_WORKBOOK_CELLS_SQL,
