@@ -45,15 +45,19 @@ def ols_min_norm(cov: np.ndarray, cross: np.ndarray) -> np.ndarray:
     """Least-squares slopes from centred moments, minimum-norm when singular.
 
     ``cov`` is the centred X'X and ``cross`` the centred X'y. Columns are
-    equilibrated first so the cut-off does not depend on units; the
-    minimum-norm solution of the normal equations equals pinv(X) y.
+    equilibrated first, so what counts as singular does not depend on units.
+    The part of that solution in the null space of X is then taken off in the
+    original units, which leaves pinv(X) y.
     """
     d = np.sqrt(np.diag(cov))
     d = np.where(d > 0, d, 1.0)
     a = cov / np.outer(d, d)
     b = cross / d
-    w, *_ = np.linalg.lstsq(a, b, rcond=RCOND)
-    return w / d
+    values, vectors = np.linalg.eigh(a)
+    kept = values > RCOND * values[-1]
+    w = vectors[:, kept] @ ((vectors[:, kept].T @ b) / values[kept]) / d
+    null, _ = np.linalg.qr(vectors[:, ~kept] / d[:, None])
+    return w - null @ (null.T @ w)
 
 
 def ridge(cov: np.ndarray, cross: np.ndarray, alpha: float) -> np.ndarray:
@@ -68,7 +72,8 @@ def lasso(cov: np.ndarray, cross: np.ndarray, n: float, alpha: float,
 
     Works on the centred moments: with C = X'X / n and c = X'y / n the
     objective is w'Cw/2 - c'w + alpha |w|_1 (plus a constant). Sweeps stop
-    when no coefficient moves by more than ``tol`` relative to the largest.
+    when no coefficient moves by more than ``tol`` relative to the largest;
+    if that takes more than ``max_sweeps``, the fit fails.
     """
     c_mat = cov / n
     c_vec = cross / n
@@ -90,8 +95,8 @@ def lasso(cov: np.ndarray, cross: np.ndarray, n: float, alpha: float,
                 w[j] = new
                 biggest = max(biggest, abs(delta))
         if biggest <= tol * scale:
-            break
-    return w
+            return w
+    raise RuntimeError(f"the lasso did not converge in {max_sweeps} sweeps")
 
 
 def lasso_objective(cov: np.ndarray, cross: np.ndarray, syy: float, n: float,

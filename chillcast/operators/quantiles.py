@@ -1,10 +1,10 @@
 """Quantiles, fences and ranks.
 
 Exact quantiles interpolate linearly between order statistics (position
-(n - 1) * q, zero-based), as pandas does by default. They are computed in two
-passes (see ``exact_quantiles``) so that no task holds a whole group, unlike
-Spark's ``percentile`` aggregate, whose final merge keeps every distinct
-value of a group. Each report also has an approximate form on
+(n - 1) * q, zero-based), as pandas does by default. They are read off the
+sorted distinct values (see ``exact_quantiles``), so no task holds a whole
+group, unlike in Spark's ``percentile`` aggregate, whose final merge keeps
+every distinct value of a group. Each report also has an approximate form on
 ``percentile_approx``: one pass, bounded in size and in rank error
 (1 / accuracy).
 """
@@ -22,15 +22,6 @@ from .joins import checked_broadcast
 APPROX_ACCURACY = 20000
 
 
-def quantile_exprs(value: Column, probs: list[float], approx: bool = False,
-                   prefix: str = "q") -> list[Column]:
-    if approx:
-        arr = F.percentile_approx(value, probs, APPROX_ACCURACY)
-    else:
-        arr = F.percentile(value, F.array(*[F.lit(p) for p in probs]))
-    return [arr.getItem(k).cast("double").alias(f"{prefix}{k}") for k in range(len(probs))]
-
-
 def group_quantiles(df: DataFrame, value: str, groups: list[str], probs: list[float],
                     approx: bool = False) -> DataFrame:
     """Per group: n and the requested quantiles as columns q0, q1, ..."""
@@ -38,77 +29,62 @@ def group_quantiles(df: DataFrame, value: str, groups: list[str], probs: list[fl
     if not approx:
         return exact_quantiles(df, value, groups, probs)
     return (df.filter(v.isNotNull()).groupBy(*groups)
-            .agg(F.count(v).alias("n"), *quantile_exprs(v, probs, approx)))
+            .agg(F.count(v).alias("n"), F.percentile_approx(v, probs, APPROX_ACCURACY).alias("_q"))
+            .select(*groups, "n", *[F.col("_q")[k].cast("double").alias(f"q{k}")
+                                    for k in range(len(probs))]))
 
 
-# Groups smaller than this are resolved from all their values.
-SMALL_GROUP = 4 * APPROX_ACCURACY
+def _ranked(df: DataFrame, order: list[str], weight: Column, groups: list[str]) -> DataFrame:
+    """``df`` sorted by ``order`` over all tasks, with ``upto``: the running sum of ``weight``.
+
+    Sums run within ``groups``, which ``order`` must start with. Each range of
+    the sort sums its own rows; only one row per range and group is needed to
+    carry the sums over, so no task holds a whole group.
+    """
+    ranges = materialize(df.withColumn("_w", weight).repartitionByRange(*order)
+                         .sortWithinPartitions(*order)
+                         .withColumn("_row", F.monotonically_increasing_id()))
+    ranges = ranges.withColumn("_range", F.shiftright("_row", 33))
+    sums = ranges.groupBy(*groups, "_range").agg(F.sum("_w").alias("_sum"))
+    before = Window.partitionBy(*groups).orderBy("_range").rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = sums.select(*groups, "_range", F.coalesce(F.sum("_sum").over(before), F.lit(0))
+                          .alias("_offset"))
+    within = Window.partitionBy(*groups, "_range").orderBy("_row")
+    return (ranges.withColumn("_upto", F.sum("_w").over(within))
+            .join(checked_broadcast(offsets), [*groups, "_range"])
+            .withColumn("upto", F.col("_offset") + F.col("_upto"))
+            .drop("_row", "_range", "_offset", "_upto", "_w"))
 
 
 def exact_quantiles(df: DataFrame, value: str, groups: list[str], probs: list[float]
                     ) -> DataFrame:
     """Exact linear-interpolation quantiles per group with bounded memory.
 
-    Pass 1 computes n and, from a mergeable sketch, two values per
-    probability that bracket the needed order statistics: the sketch's rank
-    error is at most n / accuracy, so its values at q - 2/accuracy and
-    q + 2/accuracy enclose ranks floor((n - 1) q) and the next one. Pass 2
-    counts the values below each bracket and equal to either edge, and
-    collects only the values strictly inside it (about 4 n / accuracy of
-    them, however many ties sit on the edges); the two order statistics are
-    then read exactly. When every group is smaller than ``SMALL_GROUP`` (a
-    first count tells), one pass of Spark's exact ``percentile`` is used
-    instead, since its memory is then bounded too; within the bracket path,
-    small groups use an open bracket. No task ever holds a whole large group.
+    Equal values are counted first. The distinct values are sorted by group and
+    value over all tasks, and their running counts tell which of them hold the
+    order statistics that a quantile lies between.
     """
     keys = groups or ["_all"]
-    vals = df.select(*(groups or [F.lit(0).alias("_all")]),
-                     F.col(value).alias("_v")).filter(F.col("_v").isNotNull())
-    largest = vals.groupBy(*keys).count().agg(F.max("count")).first()[0]
-    if largest is None or largest < SMALL_GROUP:
-        # Every group is small: Spark's exact percentile holds at most
-        # SMALL_GROUP values per group, so one pass suffices.
-        return (vals.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"),
-                                        *quantile_exprs(F.col("_v"), probs))
-                .select(*groups, "n", *[f"q{k}" for k in range(len(probs))]))
-    eps = 2.0 / APPROX_ACCURACY
-    lo_p = [max(0.0, q - eps) for q in probs]
-    hi_p = [min(1.0, q + eps) for q in probs]
-    stats = vals.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx("_v", lo_p, APPROX_ACCURACY).alias("_lo"),
-        F.percentile_approx("_v", hi_p, APPROX_ACCURACY).alias("_hi"))
-    small = F.col("n") < SMALL_GROUP
-    brackets = stats.select(*keys, "n", F.posexplode(F.arrays_zip(
-        F.col("_lo").alias("lo"), F.col("_hi").alias("hi"),
-        F.array(*[F.lit(float(q)) for q in probs]).alias("q"))).alias("k", "b"))
-    brackets = brackets.select(
-        *keys, "n", "k", F.col("b.q").alias("q"),
-        F.when(small, F.lit(float("-inf"))).otherwise(F.col("b.lo")).alias("lo"),
-        F.when(small, F.lit(float("inf"))).otherwise(F.col("b.hi")).alias("hi"))
-    v, lo, hi = F.col("_v"), F.col("lo"), F.col("hi")
-    window = (vals.join(checked_broadcast(brackets), keys)
-              .groupBy(*keys, "k", "n", "q", "lo", "hi").agg(
-                  F.count_if(v < lo).alias("below"),
-                  F.count_if(v == lo).alias("at_lo"),
-                  F.count_if((v == hi) & (hi > lo)).alias("at_hi"),
-                  F.array_sort(F.collect_list(F.when((v > lo) & (v < hi), v))).alias("mid")))
-    h = (F.col("n") - 1) * F.col("q")
-    k0 = F.floor(h).cast("long")
-    k1 = F.least(k0 + 1, F.col("n") - 1)
-
-    def order_stat(k):
-        r = k - F.col("below")
-        r_mid = r - F.col("at_lo")
-        return (F.when(r < F.col("at_lo"), lo)
-                .when(r_mid < F.size("mid"), F.element_at("mid", (r_mid + 1).cast("int")))
-                .otherwise(hi))
-
-    v0, v1 = order_stat(k0), order_stat(k1)
-    est = window.select(*keys, "n", "k", (v0 + (h - k0) * (v1 - v0)).alias("qv"))
-    pivoted = est.groupBy(*keys, "n").pivot("k", list(range(len(probs)))).agg(F.first("qv"))
-    return pivoted.select(*groups, "n", *[F.col(str(k)).cast("double").alias(f"q{k}")
-                                          for k in range(len(probs))])
+    counts = (df.select(*(groups or [F.lit(0).alias("_all")]), F.col(value).alias("_v"))
+              .filter(F.col("_v").isNotNull()).groupBy(*keys, "_v")
+              .agg(F.count(F.lit(1)).alias("_count")))
+    ranked = _ranked(counts, [*keys, "_v"], F.col("_count"), keys)
+    sizes = ranked.groupBy(*keys).agg(F.max("upto").alias("n"))
+    ranked = ranked.join(checked_broadcast(sizes), keys)
+    picked = []
+    for k, q in enumerate(probs):
+        low = F.floor((F.col("n") - 1) * F.lit(float(q)))
+        for name, rank in ((f"lo{k}", low), (f"hi{k}", F.least(low + 1, F.col("n") - 1))):
+            holds = (rank < F.col("upto")) & (rank >= F.col("upto") - F.col("_count"))
+            picked.append(F.max(F.when(holds, F.col("_v"))).cast("double").alias(name))
+    found = ranked.groupBy(*keys, "n").agg(*picked)
+    out = []
+    for k, q in enumerate(probs):
+        h = (F.col("n") - 1) * F.lit(float(q))
+        out.append((F.col(f"lo{k}") + (h - F.floor(h)) * (F.col(f"hi{k}") - F.col(f"lo{k}")))
+                   .alias(f"q{k}"))
+    return found.select(*groups, "n", *out)
 
 
 def fence_stats(df: DataFrame, value: str, groups: list[str], approx: bool = False,
@@ -151,30 +127,10 @@ def _tail_aggs(v: Column) -> list[Column]:
 def global_positions(df: DataFrame, value: str) -> DataFrame:
     """Number the rows 1..n by ascending value, distributed.
 
-    The rows are range-partitioned and sorted by value (``orderBy``); each
-    task numbers its own rows, a per-partition count gives each partition's
-    offset (one row per partition, broadcast), and the position is offset
-    plus local number. No step moves all rows to one task.
+    Rows with equal values are spread by a hash of the whole row, so that many
+    ties don't end up in one task.
     """
-    ordered = df.select(F.col(value).alias("value")).orderBy("value")
-    tagged = ordered.withColumn("pid", F.spark_partition_id())
-
-    def number(batches):
-        seen = {}
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            out = pdf.copy()
-            pid = int(out["pid"].iloc[0])
-            start = seen.get(pid, 0)
-            out["local"] = range(start + 1, start + 1 + len(out))
-            seen[pid] = start + len(out)
-            yield out
-
-    local = materialize(tagged.mapInPandas(number, "value double, pid int, local long"))
-    counts = local.groupBy("pid").agg(F.max("local").alias("cnt"))
-    offsets = counts.withColumn(
-        "offset", F.coalesce(F.sum("cnt").over(
-            Window.orderBy("pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    return (local.join(checked_broadcast(offsets.select("pid", "offset")), "pid")
-            .select((F.col("offset") + F.col("local")).alias("i"), "value"))
+    rows = df.select(F.lit(0).alias("_all"), F.col(value).alias("value"),
+                     F.xxhash64(*df.columns).alias("_tie"))
+    ranked = _ranked(rows, ["_all", "value", "_tie"], F.lit(1).cast("long"), ["_all"])
+    return ranked.select(F.col("upto").alias("i"), "value")

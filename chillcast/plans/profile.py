@@ -219,18 +219,15 @@ def top_correlations(spark: SparkSession, root: str, k: int = 15) -> DataFrame:
             .select("rank", "measure", "r"))
 
 
-def approx_correlation_screen(spark: SparkSession, root: str, sample_rows: int = 200_000,
-                              seed: int = 42) -> DataFrame:
-    """Pairwise correlation on a uniform sample of site-days, flagging strong pairs.
+def approx_correlation_screen(spark: SparkSession, root: str, fraction: float = 0.2) -> DataFrame:
+    """Correlation of measure pairs on a uniform sample of site-days, flagging strong pairs.
 
-    The sample fraction is chosen so about ``sample_rows`` site-days are
-    used; a table smaller than that is screened whole.
+    A hash of site and day picks the sample, so the result doesn't depend on how
+    the table is stored.
     """
     daily = _daily(spark, root)
-    total = daily.wide.count()
-    fraction = min(1.0, sample_rows / total) if total else 1.0
-    rows = daily.wide if fraction >= 1.0 else daily.wide.sample(fraction=fraction, seed=seed)
-    pairs = pairwise_correlation(rows, daily.measures)
+    picked = F.pmod(F.xxhash64("site_id", "day"), F.lit(10_000)) < F.lit(round(fraction * 10_000))
+    pairs = pairwise_correlation(daily.wide.filter(picked), daily.measures)
     return pairs.select("a", "b", "n", "r", F.lit(fraction).alias("sample_fraction"),
                         F.coalesce(F.abs(F.col("r")) >= STRONG_R, F.lit(False)).alias("strong"))
 

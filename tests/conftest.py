@@ -8,6 +8,7 @@ import pytest
 
 from chillcast.session import build_session
 
+
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[4]", app_name="chillcast-tests", shuffle_partitions=8,

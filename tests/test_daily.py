@@ -172,9 +172,11 @@ def test_error_monitor_counts_repeats_once_across_batches_and_restarts(spark, in
     second = [first[0], (1, 10, EE, 9, day(2), "23:59", "Frio (Kw)", None, 6.0,
                          t0 + dt.timedelta(days=1))]
     source, counts, ckpt = tmp_path / "src", str(tmp_path / "counts"), str(tmp_path / "ckpt")
-    for k, rows in enumerate([first, second]):
+    # a cell that comes after newer ones, five hours late
+    third = [(1, 10, EE, 6, day(1), "23:59", "Frio (Kw)", "#N/A", None, t0 - dt.timedelta(hours=5))]
+    for k, rows in enumerate([first, second, third]):
         cells(spark, rows).coalesce(1).write.parquet(str(source / f"part-{k}"))
         q = start_error_monitor(cell_stream(spark, str(source / "*"), 1), h, counts, ckpt)
         q.awaitTermination()
     got = {(r.load_day.day, r.cells, r.error_cells) for r in error_counts(spark, counts).collect()}
-    assert got == {(2, 2, 1), (3, 1, 0)}
+    assert got == {(2, 3, 2), (3, 1, 0)}

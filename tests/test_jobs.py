@@ -79,12 +79,22 @@ def test_lasso_residual_tables_cover_every_test_row(spark, root):
     assert sum(r["count"] for r in scatter) == n
 
 
-def test_correlation_screen_is_exact_below_its_sample_size(spark, root):
+def test_correlation_screen_samples_site_days(spark, root):
     from chillcast.plans import profile
     exact = {(r.a, r.b): (r.n, r.r) for r in profile.correlation_matrix(spark, root).collect()}
-    screen = profile.approx_correlation_screen(spark, root).collect()
-    assert {r.sample_fraction for r in screen} == {1.0}
-    assert {(r.a, r.b): (r.n, r.r) for r in screen} == exact
+    whole = profile.approx_correlation_screen(spark, root, fraction=1.0).collect()
+    assert {(r.a, r.b): r.n for r in whole} == {k: n for k, (n, _) in exact.items()}
+    sampled = profile.approx_correlation_screen(spark, root, fraction=0.5).collect()
+    assert {r.sample_fraction for r in sampled} == {0.5}
+    most = max(exact, key=lambda k: exact[k][0])
+    found = {(r.a, r.b): r for r in sampled}[most]
+    assert 0.4 < found.n / exact[most][0] < 0.6
+    assert abs(found.r - exact[most][1]) < 0.2
+
+
+def test_versions_without_linear_terms_are_not_scored(spark, root):
+    with pytest.raises(ValueError, match="no linear terms"):
+        forecast.forecasts(spark, root, "v1.9.0")
 
 
 def test_approximate_scaler_quantiles_respect_the_rank_bound(spark, root):

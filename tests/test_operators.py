@@ -270,3 +270,18 @@ def test_exact_quantiles_match_numpy(spark, n):
         assert got["h"][f"q{k}"] == 1.0
     whole = Q.exact_quantiles(df.filter("g = 'g'"), "value", [], probs).first()
     assert whole.q2 == pytest.approx(np.quantile(vals, 0.5))
+
+
+def test_minimum_norm_in_original_units():
+    rng = np.random.default_rng(0)
+    a, r = rng.standard_normal((2, 50))
+    x = np.column_stack([a, 10 * a, r])
+    x -= x.mean(axis=0)
+    y = 3 * x[:, 0] + x[:, 2]
+    assert linalg.ols_min_norm(x.T @ x, x.T @ y) == pytest.approx(np.linalg.pinv(x) @ y)
+
+
+def test_unfinished_lasso_fails():
+    x = np.random.default_rng(1).standard_normal((30, 4)) + 1
+    with pytest.raises(RuntimeError, match="converge"):
+        linalg.lasso(x.T @ x, x.T @ x[:, 0], 30, 0.01, max_sweeps=1)
