@@ -79,6 +79,7 @@ CASES += [
     ("dataset_manifest", audits.dataset_manifest, audits.DATASET_MANIFEST_SQL, ["split"]),
     ("forecast_next_day", forecast.forecast_next_day, forecast.FORECAST_NEXT_DAY_SQL,
      ["site_id", "day"]),
+    ("forecast_vs_naive", forecast.forecast_vs_naive, forecast.FORECAST_VS_NAIVE_SQL, ["site_id"]),
     ("forecast_accuracy", forecast.forecast_accuracy, forecast.FORECAST_ACCURACY_SQL,
      ["site_id"]),
     ("naive_forecast_metrics", forecast.naive_forecast_metrics,
