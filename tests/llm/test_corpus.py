@@ -94,6 +94,34 @@ def test_repeated_lines_go(spark):
                    7: (prose(5, 9), [1])}
 
 
+def edit_distance(x, y):
+    row = list(range(len(y) + 1))
+    for i, c in enumerate(x, 1):
+        last, row[0] = row[0], i
+        for j, d in enumerate(y, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (c != d))
+    return row[-1]
+
+
+def test_verified_lines_have_the_edit_similarity(spark):
+    # made-up lines: edits at the start, the end and between, words added, removed and repeated
+    base = "alpha beta gamma delta epsilon zeta eta theta iota kappa"
+    texts = [base, base[1:], base + "s", base + " mu", "mu " + base, base.replace("zeta ", ""),
+             base.replace("eta", "eto"), base.replace("delta", "dolto"), base.replace("iota", "x"),
+             base.replace("gamma", "gamma gamma"), base.replace("beta gamma", "gamma beta"),
+             "beta " * 9 + "beta", "beta " * 10 + "beta", "ünï " * 6 + "漢字", "ünï " * 6 + "漢語"]
+    docs = documents(spark, [(i, f"-\n{t}", "s") for i, t in enumerate(texts)])
+    first = spark.createDataFrame([(i, i, 1) for i in range(len(texts))],
+                                  "hash long, doc long, line int")
+    pairs = [(i, j) for i in range(len(texts)) for j in range(i)]
+    for similarity in (0.8, 0.9):
+        got = lines.verified(spark.createDataFrame(pairs, "a long, b long"), first, docs, "doc_id",
+                             "text", similarity).collect()
+        want = {(i, j) for i, j in pairs if edit_distance(texts[i], texts[j]) <= (
+            1 - similarity) * max(len(texts[i]), len(texts[j])) + 1e-9}
+        assert len(got) == len(want) and {(r.a, r.b) for r in got} == want
+
+
 def test_simhash_is_the_majority_of_bits(spark):
     rng = random.Random(2)
     hashes = [[rng.getrandbits(63) for _ in range(n)] for n in (1, 2, 7, 120)]
