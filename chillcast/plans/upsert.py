@@ -2,8 +2,8 @@
 
 The stored table is the daily closing table of the files received before a
 cutoff; the batch is every file received at or after it. Merging keeps the
-winner rule (greatest file name, then row number, whole row), rewrites only
-the days the batch touches, and is idempotent, so the stored table ends
+winner rule (greatest file name, then row number, whole row), rewrites no
+stored rows, and is idempotent, so the stored table ends
 equal to the table built from all files at once, whatever the cutoff and
 whether the batch is merged at once or file by file.
 """

@@ -161,6 +161,60 @@ def test_stream_restarts_from_saved_progress(spark, inputs, tmp_path):
     assert _closing_rows(spark, ClosingStore(spark, table)) == expected
 
 
+def _rows(df):
+    return sorted((tuple(r) for r in df.collect()), key=repr)
+
+
+def test_repeated_batch_reports_the_same_changes(spark, inputs, tmp_path):
+    c, h, w = inputs
+    store = ClosingStore(spark, str(tmp_path / "table"))
+    parts = [closing_candidates(c.filter(F.col("file_id") == k), h, w) for k in (1, 2, 3)]
+    changes = [_rows(store.merge(part, k)) for k, part in enumerate(parts)]
+    table = _closing_rows(spark, store)
+    assert any(r[3] is not None for rows in changes for r in rows)
+    for k, part in enumerate(parts):
+        assert _rows(store.merge(part, k)) == changes[k]
+    assert _closing_rows(spark, store) == table
+    assert store.merge(parts[0]).count() == 0 and store.merge(parts[0].limit(0)).count() == 0
+    small = store.compact(str(tmp_path / "compacted"))
+    assert _closing_rows(spark, small) == table and len(small.batches()) == 1
+    assert small.merge(parts[1]).count() == 0 and _closing_rows(spark, small) == table
+
+
+def test_stream_stopped_between_table_and_log_logs_all_corrections(spark, inputs, tmp_path,
+                                                                   monkeypatch):
+    from chillcast.streaming import jobs
+    c, h, w = inputs
+    source = tmp_path / "source"
+    for k in (1, 2, 3):
+        c.filter(F.col("file_id") == k).coalesce(1).write.parquet(str(source / f"part-{k}"))
+
+    def run(name):
+        base = tmp_path / name
+        jobs.start_daily_ingest(jobs.cell_stream(spark, str(source / "*"), 1), h, w,
+                                str(base / "table"), str(base / "progress"),
+                                str(base / "corrections"), str(base / "alerts")).awaitTermination()
+        return [_rows(spark.read.parquet(str(base / t))) for t in ("corrections", "alerts")]
+
+    write, stopped = jobs._write_by_batch, []
+
+    def stop_once_a_batch(df, path, batch_id):
+        if "/halted/corrections" in path and (path, batch_id) not in stopped:
+            stopped.append((path, batch_id))
+            raise RuntimeError("stopped for the test")
+        write(df, path, batch_id)
+
+    monkeypatch.setattr(jobs, "_write_by_batch", stop_once_a_batch)
+    want = run("smooth")
+    assert want[0]
+    for _ in range(3):
+        with pytest.raises(Exception, match="stopped for the test"):
+            run("halted")
+    assert run("halted") == want
+    assert (_closing_rows(spark, ClosingStore(spark, str(tmp_path / "halted" / "table")))
+            == _rows(closing_values(c, h, w)))
+
+
 def test_error_monitor_counts_repeats_once_across_batches_and_restarts(spark, inputs, tmp_path):
     import datetime as dt
     from chillcast.streaming.jobs import cell_stream, error_counts, start_error_monitor
