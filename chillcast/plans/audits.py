@@ -15,9 +15,9 @@ from ..functions.fingerprint import fingerprint_columns
 from ..functions.text import (CLOSING_MARKER, closing_filter, has_error_token, measure_name,
                               text_to_number)
 from ..sources.tables import METER_CELLS, Tables
-from .daily import CLOSING_CTE, closing_values
+from .daily import CLOSING_CTE, marked_closing
 from .features import MODEL_ROWS_CTE, MODEL_TABLE_COLUMNS, model_table
-from .ingest import (CELL_COLUMNS, READINGS_CTE, closing_readings, data_sheet_cells,
+from .ingest import (CELL_COLUMNS, READINGS_CTE, data_sheet_cells,
                      distinct_cells, readings, with_reading_columns)
 
 LATE_SECONDS = 3 * 86400
@@ -49,23 +49,18 @@ def missing_closing_days(spark: SparkSession, root: str) -> DataFrame:
 def overlap_conflicts(spark: SparkSession, root: str) -> DataFrame:
     """Closing values that overlapping workbooks report differently, and the kept value."""
     t = Tables(spark, root)
-    cells = closing_readings(t.meter_cells, t.sheet_headers).select(
-        "site_id", "day", measure_name(F.col("sheet"), F.col("metric")).alias("measure"),
-        "file_id", "row_no", "number")
-    num = F.col("number")
+    cells = marked_closing(t.meter_cells, t.sheet_headers, t.workbooks)
     groups = cells.groupBy("site_id", "day", "measure").agg(
         F.countDistinct("file_id").alias("files"),
         F.countDistinct("file_id", "row_no").alias("closing_rows"),
-        F.min(num).alias("min_value"), F.max(num).alias("max_value"),
-        F.countDistinct(num).alias("_values"),
-        F.max(num.isNull().cast("int")).alias("_has_null"))
-    conflicts = groups.filter((F.col("files") >= 2)
-                              & ((F.col("_values") + F.col("_has_null")) > 1))
-    kept = closing_values(t.meter_cells, t.sheet_headers, t.workbooks).select(
-        "site_id", "day", "measure", F.col("value").alias("kept_value"))
-    return (conflicts.join(kept, ["site_id", "day", "measure"], "left")
-            .select("site_id", "day", "measure", "files", "closing_rows", "min_value",
-                    "max_value", "kept_value"))
+        F.min("value").alias("min_value"), F.max("value").alias("max_value"),
+        F.max(F.when(F.col("won"), F.col("value"))).alias("kept_value"),
+        F.max(F.col("value").isNull()).alias("_has_null"))
+    differ = (F.col("min_value") != F.col("max_value")) | (
+        F.col("_has_null") & F.col("min_value").isNotNull())
+    return groups.filter((F.col("files") >= 2) & differ).drop("_has_null").select(
+        "site_id", "day", "measure", "files", "closing_rows", "min_value", "max_value",
+        "kept_value")
 
 
 def duplicate_cells_report(spark: SparkSession, root: str) -> DataFrame:

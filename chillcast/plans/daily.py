@@ -36,21 +36,25 @@ CLOSING_COLUMNS = ["site_id", "day", "measure", "value", "file_id", "row_no"]
 
 
 
-def closing_values_with_sheet(meter_cells: DataFrame, sheet_headers: DataFrame,
-                              workbooks: DataFrame) -> DataFrame:
-    """Winning closing cells per (site_id, sheet, day), keeping the sheet column."""
+def marked_closing(meter_cells: DataFrame, sheet_headers: DataFrame, workbooks: DataFrame
+                   ) -> DataFrame:
+    """All closing cells; ``won`` marks those of the winning row of their (site_id, sheet, day)."""
     cells = closing_readings(meter_cells, sheet_headers)
     names = workbooks.select("file_id", "file_name")
     cells = join_dimension(cells, names, "file_id")
     order_key = F.struct("file_name", "row_no", "file_id")
     by_day = Window.partitionBy("site_id", "sheet", "day")
-    winners = (cells
-               .withColumn("_key", order_key)
-               .withColumn("_best", F.max("_key").over(by_day))
-               .filter(F.col("_key") == F.col("_best")))
-    return winners.select("site_id", "sheet", "day",
-                          measure_name(F.col("sheet"), F.col("metric")).alias("measure"),
-                          F.col("number").alias("value"), "file_id", "row_no")
+    best = cells.withColumn("_key", order_key).withColumn("_best", F.max("_key").over(by_day))
+    return best.select("site_id", "sheet", "day",
+                       measure_name(F.col("sheet"), F.col("metric")).alias("measure"),
+                       F.col("number").alias("value"), "file_id", "row_no",
+                       (F.col("_key") == F.col("_best")).alias("won"))
+
+
+def closing_values_with_sheet(meter_cells: DataFrame, sheet_headers: DataFrame,
+                              workbooks: DataFrame) -> DataFrame:
+    """Winning closing cells per (site_id, sheet, day), keeping the sheet column."""
+    return marked_closing(meter_cells, sheet_headers, workbooks).filter("won").drop("won")
 
 
 def closing_values(meter_cells: DataFrame, sheet_headers: DataFrame,
