@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import datetime as dt
 import json
-import logging
 from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
@@ -28,7 +27,6 @@ from ..session import materialize, work_path
 from ..sources.store import ModelStore
 from .features import FEATURES, MODEL_ROWS_CTE, MODEL_TABLE_COLUMNS, ModelTable, model_table
 
-log = logging.getLogger(__name__)
 
 KEYS = ["site_id", "day"]
 CANDIDATES = ["Ridge", "Lasso", "RandomForest", "BoostedLeafwise", "BoostedDepthwise"]
@@ -211,17 +209,10 @@ def publish(store: ModelStore, version: str, model, scaler: RobustScaler, metric
                       None, None, None, metrics, fitted=model.fitted)
 
 
-def run_comparison(spark: SparkSession, root: str, store_dir: str | None,
-                   version: str) -> Comparison:
-    """Fit all candidates, log every run, and publish the winner as ``version``.
-
-    Without a store folder the comparison runs and nothing is written.
-    """
+def run_comparison(spark: SparkSession, root: str, store_dir: str, version: str) -> Comparison:
+    """Fit all candidates, log every run, and publish the winner as ``version``."""
     prep = prepare(spark, root)
     comp = compare(prep)
-    if store_dir is None:
-        log.warning("no store folder: the run log and the winning model are not saved")
-        return comp
     rows = comp.metrics.collect()
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     log = [(r["model"], _params_text(comp.models[r["model"]]), r["mae"], r["rmse"], r["r2"], now)
@@ -237,8 +228,7 @@ def run_comparison(spark: SparkSession, root: str, store_dir: str | None,
 
 def compare_models(spark: SparkSession, root: str) -> DataFrame:
     """Five candidates scored on the test year and ranked by MAE; the winner is published."""
-    store = work_path(spark, "models", required=False)
-    return run_comparison(spark, root, store, "v1.0.0").metrics
+    return run_comparison(spark, root, work_path(spark, "models"), "v1.0.0").metrics
 
 
 def holdout_residuals(spark: SparkSession, root: str) -> DataFrame:
@@ -247,16 +237,16 @@ def holdout_residuals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def refit_winner(spark: SparkSession, root: str) -> DataFrame:
-    """Refit the winner on train plus test (scaler unchanged) and forecast unused days."""
+    """Refit the winner on train plus test (scaler unchanged) and forecast unused days.
+
+    The model is published with the metrics it had on the test year before the refit.
+    """
+    store = ModelStore(spark, work_path(spark, "models"))
     prep = prepare(spark, root)
     comp = compare(prep)
-    best = comp.metrics.filter(F.col("rank") == 1).first()["model"]
-    model = fit_candidate(prep, best, ("train", "test"))
-    store_dir = work_path(spark, "models", required=False)
-    if store_dir is not None:
-        publish(ModelStore(spark, store_dir), "v1.1.0", model, prep.scaler, {})
-    else:
-        log.warning("no store folder: the refitted model is not saved")
+    best = comp.metrics.filter(F.col("rank") == 1).first()
+    model = fit_candidate(prep, best["model"], ("train", "test"))
+    publish(store, "v1.1.0", model, prep.scaler, {m: best[m] for m in ("mae", "rmse", "r2")})
     return predictions(prep, model, "unused").select("site_id", "day", "target", "prediction")
 
 
