@@ -103,6 +103,37 @@ def edit_distance(x, y):
     return row[-1]
 
 
+def test_all_near_lines_are_found(spark):
+    # made-up lines of 6 to 40 words, and copies of them with words replaced
+    rng = random.Random(5)
+
+    def word():
+        return "".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(rng.randint(2, 11)))
+
+    pairs = []
+    for k in range(400):
+        line = [word() for _ in range(6 + k % 35)]
+        copy = list(line)
+        for at in rng.sample(range(len(line)), 1 + k % 3):
+            copy[at] = word()
+        pairs.append((" ".join(line), " ".join(copy)))
+    docs = documents(spark, [(i, "\n".join(p[i] for p in pairs), "s") for i in range(2)])
+    got = {r.doc: r.dropped for r in lines.repeated_lines(docs).collect()}
+    want = [k for k, (x, y) in enumerate(pairs)
+            if edit_distance(x, y) <= 0.1 * max(len(x), len(y)) + 1e-9]
+    assert len(want) > 100 and got == {1: want}
+
+
+def test_groups_of_many_near_lines_are_connected(spark, monkeypatch):
+    # made-up: copies of one line, and other lines with the same long words
+    monkeypatch.setattr(lines, "BLOCK", 20)
+    long = "internationalisation characteristically"
+    texts = [f"{long} {prose(1, 30)} x{k}" for k in range(70)] + [
+        f"{long} {prose(k, 30)}" for k in range(100, 120)]
+    docs = documents(spark, [(k, t, "s") for k, t in enumerate(texts)])
+    assert {r.doc for r in lines.repeated_lines(docs).collect()} == set(range(1, 70))
+
+
 def test_verified_lines_have_the_edit_similarity(spark):
     # made-up lines: edits at the start, the end and between, words added, removed and repeated
     base = "alpha beta gamma delta epsilon zeta eta theta iota kappa"
@@ -122,19 +153,6 @@ def test_verified_lines_have_the_edit_similarity(spark):
         assert len(got) == len(want) and {(r.a, r.b) for r in got} == want
 
 
-def test_simhash_is_the_majority_of_bits(spark):
-    rng = random.Random(2)
-    hashes = [[rng.getrandbits(63) for _ in range(n)] for n in (1, 2, 7, 120)]
-    frame = spark.createDataFrame([(h,) for h in hashes], "h array<long>")
-    seven = [8 * byte + k for byte in range(7) for k in range(8)]
-    for r in frame.select("h", lines.simhash(F.col("h")).alias("sim")).collect():
-        want = sum((sum(h >> b & 1 for h in r.h) > len(r.h) // 2) << b for b in seven)
-        assert (r.sim & (1 << 56) - 1) == want
-    long = spark.range(1).select(lines.simhash(F.transform(
-        F.sequence(F.lit(1), F.lit(20_000)), lambda i: F.xxhash64(i))).alias("sim"))
-    assert long.first().sim is not None
-
-
 def test_mix_meets_its_targets(spark):
     rng = random.Random(4)
     texts = [(i, prose(i, rng.randrange(5, 90)), ["a", "b", "c", None][i % 4 if i % 3 else 0])
