@@ -134,6 +134,17 @@ def test_groups_of_many_near_lines_are_connected(spark, monkeypatch):
     assert {r.doc for r in lines.repeated_lines(docs).collect()} == set(range(1, 70))
 
 
+def test_numbers_and_unspaced_scripts_count(spark):
+    # made-up entries that differ in their numbers, an address, and Chinese sentences
+    row = "Paid on {0} for the order number {1} in all {2}"
+    chinese = "".join(chr(0x4e00 + 37 * k) for k in range(30))
+    texts = [row.format("2024-01-05", 118204, 77.31), row.format("2019-12-28", 993655, 40.86),
+             "https://example.org/a/b1234567", "https://example.org/a/b1234567",
+             chinese, chinese, chinese[:14] + "x" + chinese[15:], "1 2 3 4 5", "1 2 3 4 5"]
+    docs = documents(spark, [(k, t, "s") for k, t in enumerate(texts)])
+    assert {r.doc for r in lines.repeated_lines(docs).collect()} == {3, 5, 6}
+
+
 def test_verified_lines_have_the_edit_similarity(spark):
     # made-up lines: edits at the start, the end and between, words added, removed and repeated
     base = "alpha beta gamma delta epsilon zeta eta theta iota kappa"
