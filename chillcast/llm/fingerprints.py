@@ -5,7 +5,9 @@ but are rare in menus and tables. Each occurrence anchors a chain: the next
 ``CHAIN`` words that aren't common themselves. The set of chains, each hashed
 to 32 bits, is the document's fingerprint; two documents are as alike as their
 sets (Jaccard). A chain survives edits elsewhere in the text, and equal texts
-have equal fingerprints.
+have equal fingerprints. Where common words are missing (lists, tables, code,
+other languages), words chosen by their own hash start chains too, at least
+one in every ``2 * GAP`` words, so the chains cover every text to its end.
 
 Sets of very different sizes can't be alike, so documents are compared only
 within bands of set size, and only if they share a chain that is rare in both.
@@ -47,22 +49,29 @@ se si sin sobre su sus una uno y ya
 """.split())
 #: Content words in a chain.
 CHAIN = 2
-WORD = re.compile(r"\w+")
+#: Content words after a chain's start from which other words than common ones start the next.
+GAP = 4
+#: Letters of scripts without spaces between words (Thai to Khmer, Japanese, Chinese): each is a word.
+UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\U00020000-\U0003ffff"
+WORD = re.compile(rf"[{UNSPACED}]|[^\W{UNSPACED}]+")
 
 
 def chains(text: str) -> np.ndarray:
     """The sorted hashes of the text's chains."""
     words = WORD.findall(text.lower())
+    digest = xxhash.xxh32_intdigest
     content, anchored = [], [0]
     for word in words:
         if word in ANCHORS:
             anchored.append(len(content))
-        else:
-            content.append(word)
+            continue
+        gap = len(content) - anchored[-1]
+        if gap >= 2 * GAP or gap >= GAP and digest(word) % GAP == 0:
+            anchored.append(len(content))
+        content.append(word)
     if not content:
-        return np.array([xxhash.xxh32_intdigest(" ".join(words) or text)], dtype=np.uint32)
+        return np.array([digest(" ".join(words) or text)], dtype=np.uint32)
     found = {" ".join(content[k:k + CHAIN]) for k in anchored if k < len(content)}
-    digest = xxhash.xxh32_intdigest
     return np.unique(np.array([digest(c) for c in found], dtype=np.uint32))
 
 

@@ -84,6 +84,15 @@ def test_fingerprints_of_neighbours(spark):
     assert got[6].fingerprint == got[8].fingerprint != got[7].fingerprint
 
 
+def test_fingerprints_cover_texts_without_common_words():
+    # made-up lists of words and of Chinese characters with the same beginning
+    for sep, word in ((", ", "item{}".format), ("", lambda k: chr(0x4e00 + k))):
+        start = [word(k) for k in range(40)]
+        one, other = (fingerprints.chains(sep.join(start + [word(k) for k in range(at, at + 40)]))
+                      for at in (100, 200))
+        assert 0.1 < fingerprints.likeness(one, other) < 0.6
+
+
 def test_near_fingerprints_match_brute_force(spark):
     base = [prose(k, 300) for k in range(5)]
     texts = [(10 * k + j, t + f" the extra{j} end{j}") for k, t in enumerate(base) for j in range(4)]
