@@ -38,7 +38,7 @@ TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(?:script|style|noscript|template|textar
                    r"|<[!?][^>]*>|</?[a-zA-Z](?:[^>\"']|\"[^\"]*\"|'[^']*')*>|[^<]+|<",
                    re.S | re.I)
 NAME = re.compile(r"</?([a-zA-Z][a-zA-Z0-9:-]*)")
-LABEL = re.compile(r"\b(?:class|id|role|aria-label)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))",
+LABEL = re.compile(r"\s(class|id|role|aria-label)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))",
                    re.I)
 HIDDEN = re.compile(r"\shidden(?=[\s>=])|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.I)
 WORDS = re.compile(r"[a-z]+|[A-Z][a-z]*")
@@ -52,6 +52,8 @@ BLOCKS = frozenset(
 ASIDE = frozenset("nav footer aside form head menu dialog button select title".split())
 #: Elements without content.
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
+#: Elements whose ids are made from headings, to link to a place in the text.
+LINKED = frozenset("h1 h2 h3 h4 h5 h6 section p a span li dt dd".split())
 #: Words in an element's class, id or role that say it holds no article text.
 ASIDE_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment "
@@ -59,33 +61,54 @@ ASIDE_WORDS = frozenset(
     "menu modal nav navbar navigation newsletter notice notices pager pagination popup promo "
     "promoted promotion recommended related replies respond search share sharing sidebar signup "
     "social sponsor sponsored subscribe toolbar topbar widget widgets".split())
+#: Words that may stand beside those without changing what they say.
+LAYOUT_WORDS = frozenset(
+    "area articles bar block bottom box button buttons container content form global group icons "
+    "inner item items left link links list main message outer page panel posts primary region right "
+    "secondary section site stories top wrap wrapper".split())
 
 
-def _aside(name: str, tag: str, in_article: bool) -> bool:
-    """Whether an element holds something other than the article."""
-    if name in ASIDE or name == "header" and not in_article:
-        return True
+def _named_aside(name: str, tag: str) -> bool:
+    """Whether a class, id or role as a whole says that the element isn't the article's."""
     if name in ("body", "html", "article", "main") or len(tag) < len(name) + 4:
         return False
-    if HIDDEN.search(tag):
+    for kind, *values in LABEL.findall(tag):
+        kind, value = kind.lower(), "".join(values)
+        if kind == "id" and name in LINKED:
+            continue
+        for label in [value] if kind == "aria-label" else value.split():
+            words = {w.lower() for w in WORDS.findall(label)}
+            if words & ASIDE_WORDS and words <= ASIDE_WORDS | LAYOUT_WORDS:
+                return True
+    return False
+
+
+def _aside(name: str, tag: str, in_article: bool) -> bool:
+    """Whether an element is hidden, or of a kind that holds something other than the article."""
+    if name in ASIDE or name == "header" and not in_article:
         return True
-    return any(not ASIDE_WORDS.isdisjoint(w.lower() for w in WORDS.findall("".join(m)))
-               for m in LABEL.findall(tag))
+    return name not in ("body", "html", "article", "main") and HIDDEN.search(tag) is not None
 
 
-def parse(html: str) -> list[tuple[str, str, bool, bool]]:
+def parse(html: str, spared: frozenset[int] = frozenset()) -> list[tuple[str, str, bool, bool]]:
     """The page as (kind, token, in the article, aside) in page order.
 
     Kinds: ``tag``, ``text`` (references decoded) and ``break`` for tags that end a block.
     An element that is never closed ends with the one around it; an article
-    always begins outside menus and notices.
+    always begins outside menus and notices. An element that holds most of the
+    page's text isn't left out for its name; ``spared`` has the places of such ones.
     """
     out: list[tuple[str, str, bool, bool]] = []
-    stack: list[tuple[str, bool, bool]] = [("", False, False)]
+    # with the place of the element around it that its name leaves out, or -1
+    stack: list[tuple[str, bool, bool, int]] = [("", False, False, -1)]
+    held: Counter[int] = Counter()
     for m in TOKEN.finditer(html):
         token = m[0]
         if token[0] != "<" or len(token) == 1:
-            out.append(("text", unescape(token), stack[-1][1], stack[-1][2]))
+            text = unescape(token)
+            out.append(("text", text, stack[-1][1], stack[-1][2]))
+            if stack[-1][3] >= 0 or not stack[-1][2]:
+                held[stack[-1][3]] += len(text.strip())
             continue
         found = NAME.match(token)
         if not found:
@@ -94,7 +117,7 @@ def parse(html: str) -> list[tuple[str, str, bool, bool]]:
         if name in ("script", "style", "noscript", "template", "textarea", "svg", "iframe"):
             continue
         kind = "break" if name in BLOCKS else "tag"
-        _, article, aside = stack[-1]
+        _, article, aside, named = stack[-1]
         if token[1] == "/":
             out.append((kind, f"</{name}>", article, aside))
             for at in range(len(stack) - 1, 0, -1):
@@ -104,16 +127,20 @@ def parse(html: str) -> list[tuple[str, str, bool, bool]]:
             continue
         if name in ("article", "main") and not article:
             article, aside = True, any(s[2] for s in stack if s[1])
+            named = named if aside else -1
         elif name == "body":
-            article, aside = False, False
+            article, aside, named = False, False, -1
         elif not aside:
             aside = _aside(name, token, article)
+            if not aside and m.start() not in spared and _named_aside(name, token):
+                aside, named = True, m.start()
         out.append((kind, token, article, aside))
         if name not in VOID and not token.endswith("/>"):
             if name in ("p", "li", "td", "th", "tr", "dt", "dd", "option") and stack[-1][0] == name:
                 stack.pop()
-            stack.append((name, article, aside))
-    return out
+            stack.append((name, article, aside, named))
+    most = [at for at, size in held.items() if at >= 0 and 2 * size > held.total()]
+    return parse(html, spared | set(most)) if most else out
 
 
 def frame(pages: list[list[str]]) -> set[str]:

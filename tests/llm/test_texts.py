@@ -169,6 +169,18 @@ def test_article_text():
         "", "plain < 3", "kept\ntoo"]
 
 
+def test_names_leave_out_only_what_they_name():
+    page = ("<body><article><section id='related-work'><h2 id=social-policy>Policy</h2>"
+            "<p id='share-prices'>Prices rose</p></section><div class='related-posts'>More</div>"
+            "<p class='has-comments'>End</p></article>")
+    assert html_text.main_texts([page]) == ["Policy\nPrices rose\nEnd"]
+    assert html_text.main_texts([
+        "<body><div class='content has-sidebar'><p>All the text</p></div>",
+        "<body><p>Short</p><div class='widget'><p>Nearly all of the text</p><div class='share-bar'>"
+        "Share</div></div><div class='sidebar'>Side</div>"]) == [
+        "All the text", "Short\nNearly all of the text"]
+
+
 def test_template_of_a_host_is_left_out(spark):
     html = "<body><div>Welcome to the site</div><p>Own {0} text</p><p>More {0}</p><b>Imprint</b>"
     pages = [(i, "http://h/", html.format(i * i)) for i in range(6)] + [(9, None, None)]
