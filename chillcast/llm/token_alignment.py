@@ -23,9 +23,8 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
-from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -65,8 +64,11 @@ def token_ends(text: str, lead: int, ids: list[int], spans: list[tuple[int, int]
     is empty, or the next one is empty or begins before that end: then both tokens share a
     character, and the bytes that the token stands for tell its end.
     """
-    places = range(len(text) + 1) if text.isascii() else [
-        0, *accumulate(len(c.encode()) for c in text)]
+    places: Sequence[int] = range(len(text) + 1)
+    if not text.isascii():
+        points = np.frombuffer(text.encode("utf-32-le"), "<u4")
+        widths = 1 + (points > 0x7F) + (points > 0x7FF) + (points > 0xFFFF)
+        places = [0, *np.cumsum(widths).tolist()]
     ends, end = [], 0
     for i, (first, last), (after, until) in zip(ids, spans, [*spans[1:], (len(text), len(text) + 1)]):
         exact = first < last <= after < until
@@ -114,9 +116,10 @@ class WordAligner:
         a, b = (np.array(ids, dtype=np.int64) for ids in (found_a.ids, found_b["ids"]))
         a_end = np.array(token_ends(text, 0, found_a.ids, found_a.offsets, self.a_tokens))
         b_end = np.array(token_ends(text[1:], 1, found_b["ids"], found_b["offsets"], self.b_tokens))
-        cuts = np.union1d(a_end, b_end)  # each stretch between two cuts is one link
+        cuts = np.sort(np.concatenate([a_end, b_end]), kind="stable")
+        twice = np.append(cuts[1:] == cuts[:-1], False)
+        both, cuts = cuts[twice], cuts[~twice]  # each stretch between two cuts is one link
         links = a[np.searchsorted(a_end, cuts)] << 32 | b[np.searchsorted(b_end, cuts)]
-        both = np.intersect1d(a_end, b_end, assume_unique=True)
         side = np.concatenate([2 * np.searchsorted(both, a_end), 2 * np.searchsorted(both, b_end) + 1])
         order = np.argsort(side, kind="stable")
         side = side[order]
@@ -130,11 +133,11 @@ class WordAligner:
 
     def look_up(self, texts: list[list[str]]) -> list[list[Aligned | None]]:
         """The alignments of all words of the texts."""
-        fresh = list({word for words in texts for word in words} - self.known.keys())
+        fresh = list(set().union(*texts) - self.known.keys())
         whole = [word for word in fresh if not word[-1].isspace()]
         self.known |= zip(whole, self.align(whole) if whole else [])
         self.known |= {word: self.align([word])[0] for word in fresh if word[-1].isspace()}
-        found = [[self.known[word] for word in words] for words in texts]
+        found = [list(map(self.known.__getitem__, words)) for words in texts]
         if sum(map(len, self.known)) > REMEMBERED:
             self.known.clear()
         return found
@@ -147,7 +150,7 @@ def load_aligner(byte_tokenizer: str, sentence_model: str) -> WordAligner:
 
 
 def align_tokens(docs: DataFrame, byte_tokenizer: str, sentence_model: str, id_col: str = "doc_id",
-                 text_col: str = "text", chunk_pairs: int = 1_000_000) -> DataFrame:
+                 text_col: str = "text", chunk_pairs: int = 250_000) -> DataFrame:
     """How the tokens of both tokenizers cover each text, with a space before it.
 
     ``byte_tokenizer`` keeps spaces with the word after them; ``sentence_model`` adds the first
@@ -156,12 +159,12 @@ def align_tokens(docs: DataFrame, byte_tokenizer: str, sentence_model: str, id_c
     number that documents with about ``chunk_pairs`` pairs in all have in common).
     """
     def counted(words: list[Aligned | None]) -> tuple[int, int, int, str, np.ndarray, np.ndarray]:
-        if None in words:
-            words = []
-        groups = ";".join([w.groups for w in words])
-        links = np.frombuffer(b"".join([w.links for w in words]), np.int64)
-        return (sum([w.n_a for w in words]), sum([w.n_b for w in words]),
-                groups.count("|"), groups, *np.unique(links, return_counts=True))
+        if not words or None in words:
+            return 0, 0, 0, "", np.array([], np.int64), np.array([], np.int64)
+        groups, links, n_a, n_b = zip(*words)
+        text = ";".join(groups)
+        return (sum(n_a), sum(n_b), text.count("|"), text,
+                *np.unique(np.frombuffer(b"".join(links), np.int64), return_counts=True))
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = load_aligner(byte_tokenizer, sentence_model)
