@@ -20,7 +20,8 @@ joins between sheets with one aggregation.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import logging
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -29,9 +30,13 @@ from ..functions import names as N
 from ..functions.text import measure_name
 from ..operators.joins import join_dimension
 from ..session import materialize
+from ..sources.complete import Snapshots
+from ..sources.store import store_path
 from ..sources.tables import Tables
 from .ingest import READINGS_CTE, closing_readings
 
+log = logging.getLogger(__name__)
+
 CLOSING_COLUMNS = ["site_id", "day", "measure", "value", "file_id", "row_no"]
 
 
@@ -118,18 +123,14 @@ class DailyTable:
 
     wide: DataFrame
     measures: list[str]
-    dropped: list[tuple[str, str]]
-    raw_wide: DataFrame
-    raw_measures: list[str]
-    area_totals: list[str]
+    dropped: list[tuple[str, str, int]]  # measure, rule, site-days without it
+    site_days: int
+    area_totals: list[str] = field(default_factory=list)
 
     @property
     def long(self) -> DataFrame:
         return unpivot_daily(self.wide, self.measures)
 
-    def dropped_report(self, spark: SparkSession) -> DataFrame:
-        return spark.createDataFrame(self.dropped, "measure string, rule string")
-
 
 def build_daily(closing: DataFrame, max_missing: float = 0.5) -> DailyTable:
     """Closing totals per site-day and measure, area totals, dead and sparse measures dropped.
@@ -155,14 +156,13 @@ def build_daily(closing: DataFrame, max_missing: float = 0.5) -> DailyTable:
         if m == N.TARGET:
             kept.append(m)
         elif n > 0 and stats[f"z{i}"] == n:
-            dropped.append((m, "zero_everywhere"))
+            dropped.append((m, "all_zero", n - stats[f"c{i}"]))
         elif (n - stats[f"c{i}"]) > max_missing * n:
-            dropped.append((m, "mostly_missing"))
+            dropped.append((m, "missing", n - stats[f"c{i}"]))
         else:
             kept.append(m)
     out = wide.select("site_id", "day", *[N.col(m) for m in kept])
-    return DailyTable(wide=out, measures=kept, dropped=dropped, raw_wide=wide,
-                      raw_measures=all_measures, area_totals=totals)
+    return DailyTable(wide=out, measures=kept, dropped=dropped, site_days=n, area_totals=totals)
 
 
 def daily_table(spark: SparkSession, root: str) -> DailyTable:
@@ -170,9 +170,16 @@ def daily_table(spark: SparkSession, root: str) -> DailyTable:
     return build_daily(closing_values(t.meter_cells, t.sheet_headers, t.workbooks))
 
 
-def build_daily_table(spark: SparkSession, root: str) -> DataFrame:
-    """Long daily table: one row per site-day and kept measure."""
-    return daily_table(spark, root).long
+def build_daily_table(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Long daily table: one row per site-day and kept measure.
+
+    The table is stored in wide layout, as the next version of ``daily_table`` in the store, and
+    read from there.
+    """
+    table = daily_table(spark, root)
+    log.info("dropped measures: %s", table.dropped)
+    stored = Snapshots(spark, f"{store_path(spark, store)}/daily_table")
+    return unpivot_daily(stored.read(stored.write(table.wide)), table.measures)
 
 
 def export_daily_wide(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
@@ -320,13 +327,3 @@ SELECT measure,
   contains(lower(measure), 'unnamed') AS is_unnamed
 FROM (SELECT DISTINCT measure FROM closing)
 """
-
-
-def write_daily_table(spark: SparkSession, root: str, out_dir: str) -> DailyTable:
-    """Build the daily table and write it, wide and long, with its drop report."""
-    table = daily_table(spark, root)
-    out = out_dir.rstrip("/")
-    table.wide.write.mode("overwrite").parquet(f"{out}/daily_wide")
-    table.long.write.mode("overwrite").parquet(f"{out}/daily")
-    table.dropped_report(spark).write.mode("overwrite").parquet(f"{out}/dropped_measures")
-    return table

@@ -10,10 +10,12 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import uuid
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,9 +25,14 @@ from ..operators import linalg
 from ..operators.models import (LinearModel, SELECTION_FOREST, centred_moments,
                                 fit_boosted, fit_forest, fit_lasso, fit_ridge, regression_metrics)
 from ..operators.scaler import RobustScaler, fit_robust_scaler
-from ..session import materialize, work_path
-from ..sources.store import ModelStore
-from .features import FEATURES, MODEL_ROWS_CTE, MODEL_TABLE_COLUMNS, ModelTable, model_table
+from ..session import materialize
+from ..sources.complete import RunLog, Snapshots
+from ..sources.store import ModelStore, store_path
+from ..sources.tables import Tables
+from .clean import clean_daily
+from .daily import DailyTable, daily_table
+from .features import (FEATURES, MODEL_ROWS_CTE, MODEL_TABLE_COLUMNS, ModelTable, model_table,
+                       model_table_from_clean)
 
 
 KEYS = ["site_id", "day"]
@@ -196,39 +203,55 @@ def compare(prep: Prepared, candidates: list[str] = CANDIDATES) -> Comparison:
                       ranked.select("model", "mae", "rmse", "r2", "rank"))
 
 
-def _params_text(model) -> str:
-    return json.dumps(model.params, sort_keys=True)
+RUN_LOG = ("run_id string, model string, params string, mae double, rmse double, r2 double, "
+           "logged_at timestamp")
 
 
-def publish(store: ModelStore, version: str, model, scaler: RobustScaler, metrics: dict) -> str:
-    feats = list(scaler.features)
-    if isinstance(model, LinearModel):
-        return store.save(version, model.name, feats, list(scaler.centers), list(scaler.scales),
-                          model.coefficients, model.intercept, model.params.get("alpha"), metrics)
-    return store.save(version, model.name, feats, list(scaler.centers), list(scaler.scales),
-                      None, None, None, metrics, fitted=model.fitted)
+def open_store(spark: SparkSession, root: str, path: str | None = None) -> ModelStore:
+    """The model store of the session, which begins with the registered versions."""
+    t = Tables(spark, root)
+    store = ModelStore(spark, store_path(spark, path))
+    store.adopt(t.model_registry, t.model_terms)
+    return store
 
 
-def run_comparison(spark: SparkSession, root: str, store_dir: str, version: str) -> Comparison:
-    """Fit all candidates, log every run, and publish the winner as ``version``."""
-    prep = prepare(spark, root)
-    comp = compare(prep)
-    rows = comp.metrics.collect()
+def log_run(store: ModelStore, run_id: str, comp: Comparison) -> bool:
+    """Add a comparison to the store's run log; a retried run is logged once."""
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    log = [(r["model"], _params_text(comp.models[r["model"]]), r["mae"], r["rmse"], r["r2"], now)
-           for r in rows]
-    (spark.createDataFrame(log, "model string, params string, mae double, rmse double, "
-                                "r2 double, timestamp timestamp")
-     .write.mode("append").parquet(f"{store_dir.rstrip('/')}/runs"))
-    best = min(rows, key=lambda r: (r["rank"],))
-    publish(ModelStore(spark, store_dir), version, comp.models[best["model"]], prep.scaler,
-            {"mae": best["mae"], "rmse": best["rmse"], "r2": best["r2"]})
-    return comp
+    rows = [(run_id, r["model"], json.dumps(comp.models[r["model"]].params, sort_keys=True), r["mae"],
+             r["rmse"], r["r2"], now) for r in comp.metrics.collect()]
+    return RunLog(store.spark, f"{store.root}/runs").append(
+        run_id, store.spark.createDataFrame(rows, RUN_LOG).coalesce(1))
+
 
+def _metrics(row) -> dict:
+    return {m: row[m] for m in ("mae", "rmse", "r2")}
 
-def compare_models(spark: SparkSession, root: str) -> DataFrame:
-    """Five candidates scored on the test year and ranked by MAE; the winner is published."""
-    return run_comparison(spark, root, work_path(spark, "models"), "v1.0.0").metrics
+
+def compare_models(spark: SparkSession, root: str, store: str | None = None,
+                   run_id: str | None = None) -> DataFrame:
+    """Five candidates scored on the test year and ranked by MAE.
+
+    The run is logged under ``run_id``, and the winner published as the next version.
+    """
+    models = open_store(spark, root, store)
+    comp = compare(prepare(spark, root))
+    log_run(models, run_id or uuid.uuid4().hex, comp)
+    best = comp.metrics.filter("rank = 1").first()
+    models.save(models.next_versions(1)[0], comp.models[best["model"]], comp.prep.scaler,
+                _metrics(best))
+    return comp.metrics
+
+
+def experiment_log(spark: SparkSession, root: str, run_ids: list[str], store: str | None = None
+                   ) -> DataFrame:
+    """Compares the candidates once for each run id not logged yet; returns the whole log."""
+    models = open_store(spark, root, store)
+    for run_id in run_ids:
+        log = RunLog(spark, f"{models.root}/runs")
+        if not log.has(run_id):
+            log_run(models, run_id, compare(prepare(spark, root)))
+    return log.read()
 
 
 def holdout_residuals(spark: SparkSession, root: str) -> DataFrame:
@@ -236,20 +259,41 @@ def holdout_residuals(spark: SparkSession, root: str) -> DataFrame:
     return compare(prepare(spark, root)).residuals
 
 
-def refit_winner(spark: SparkSession, root: str) -> DataFrame:
+def refit_winner(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Refit the winner on train plus test (scaler unchanged) and forecast unused days.
 
     The model is published with the metrics it had on the test year before the refit.
     """
-    store = ModelStore(spark, work_path(spark, "models"))
+    models = open_store(spark, root, store)
     prep = prepare(spark, root)
-    comp = compare(prep)
-    best = comp.metrics.filter(F.col("rank") == 1).first()
+    best = compare(prep).metrics.filter(F.col("rank") == 1).first()
     model = fit_candidate(prep, best["model"], ("train", "test"))
-    publish(store, "v1.1.0", model, prep.scaler, {m: best[m] for m in ("mae", "rmse", "r2")})
+    models.save(models.next_versions(1)[0], model, prep.scaler, _metrics(best))
     return predictions(prep, model, "unused").select("site_id", "day", "target", "prediction")
 
 
+def publish_and_forecast(spark: SparkSession, root: str, store: str | None = None,
+                         first_day: dt.date = dt.date(2023, 1, 1)) -> DataFrame:
+    """Publish all five candidates, then forecast the day after every site-day with each of them.
+
+    The best one gets the highest version, so that scoring picks it. Forecasts come from the saved
+    models alone and are stored beside them, as the next version of ``candidate_forecasts``.
+    """
+    models = open_store(spark, root, store)
+    comp = compare(prepare(spark, root))
+    ranked = comp.metrics.orderBy(F.desc("rank")).collect()
+    versions = dict(zip(models.next_versions(len(ranked)), ranked))
+    for version, row in versions.items():
+        models.save(version, comp.models[row["model"]], comp.prep.scaler, _metrics(row))
+    rows = materialize(model_table_from_clean(comp.prep.table.clean, with_target=False).table.filter(
+        F.col("day") >= F.lit(first_day)))
+    scored = [models.load_model(version).predict(rows, KEYS).select(
+        F.lit(row["model"]).alias("model"), F.lit(version).alias("version"), *KEYS,
+        F.date_add("day", 1).alias("forecast_day"), "prediction") for version, row in versions.items()]
+    forecasts = Snapshots(spark, f"{models.root}/candidate_forecasts")
+    return forecasts.read(forecasts.write(reduce(DataFrame.unionByName, scored)))
+
+
 def train_final(spark: SparkSession, root: str, store_dir: str,
                 version: str = "v1.0.0") -> DataFrame:
     """Fit the lasso on train rows, score the test year and publish ``version``."""
@@ -261,7 +305,7 @@ def train_final(spark: SparkSession, root: str, store_dir: str,
     scored = predictions(prep, model)
     m = regression_metrics(scored.withColumn("model", F.lit("Lasso")), ["model"]).first()
     train_rows = prep.rows.filter(F.col("split") == "train").count()
-    publish(store, version, model, prep.scaler, {"mae": m["mae"], "rmse": m["rmse"], "r2": m["r2"]})
+    store.save(version, model, prep.scaler, _metrics(m))
     return spark.createDataFrame(
         [(version, "Lasso", m["mae"], m["rmse"], m["r2"], train_rows, m["n"])],
         "version string, model string, mae double, rmse double, r2 double, "
@@ -269,7 +313,8 @@ def train_final(spark: SparkSession, root: str, store_dir: str,
 
 
 def train_final_model(spark: SparkSession, root: str) -> DataFrame:
-    return train_final(spark, root, work_path(spark, "models"))
+    """The shipped lasso, published as v1.0.0 in the session's model store."""
+    return train_final(spark, root, store_path(spark))
 
 
 # ---------------------------------------------------------------- feature selection
@@ -348,6 +393,30 @@ def select_features(spark: SparkSession, root: str) -> DataFrame:
         rows, "position int, feature string, from_forest boolean, from_elimination boolean")
 
 
+def train_selected_model(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Train the lasso on the selected features: one row per feature, with scaler and coefficient.
+
+    The daily table is stored first and training reads what was stored. The model is published as
+    the next version, with its ordered features, scaler and test-year metrics.
+    """
+    models = open_store(spark, root, store)
+    stored = Snapshots(spark, f"{models.root}/daily_table")
+    wide = stored.read(stored.write(daily_table(spark, root).wide))
+    daily = DailyTable(wide, [c for c in wide.columns if c not in KEYS], [], wide.count())
+    prepared = model_table_from_clean(clean_daily(daily))
+    rows = materialize(prepared.table)
+    train = rows.filter("split = 'train'")
+    features = [f for _, f, _, _ in selected_features(Prepared(prepared, rows, RobustScaler((), (), ())))]
+    prep = Prepared(prepared, rows, fit_robust_scaler(train, features))
+    model = fit_lasso(prep.design("train"), features, ALPHA)
+    measured = regression_metrics(predictions(prep, model).withColumn("model", F.lit("Lasso")), ["model"])
+    version = models.next_versions(1)[0]
+    models.save(version, model, prep.scaler, _metrics(measured.first()))
+    saved, terms = models.load(version)
+    return terms.select("position", "feature", "center", "scale", "coefficient",
+                        F.lit(saved["intercept"]).alias("intercept"))
+
+
 def write_prepared_dataset(spark: SparkSession, root: str, out_dir: str) -> Prepared:
     """Run the preparation job and write everything modelling reads.
 

@@ -106,8 +106,8 @@ def test_drop_rules(spark):
                       "value").withColumn("measure", F.when(F.col("measure") == "y", N.TARGET)
                                           .otherwise(F.col("measure")))
     daily = build_daily(long.withColumns({"file_id": F.lit(1), "row_no": F.lit(1)}), 0.5)
-    assert dict(daily.dropped) == {"dead": "zero_everywhere", "two": "mostly_missing",
-                                   "one": "mostly_missing"}
+    assert {m: rule for m, rule, _ in daily.dropped} == {"dead": "all_zero", "two": "missing",
+                                                         "one": "missing"}
     assert "half_zero" in daily.measures
     clean = clean_daily(build_daily(long.withColumns({"file_id": F.lit(1), "row_no": F.lit(1)}),
                                     1.0), max_missing=0.8)
@@ -124,7 +124,7 @@ def test_implausible_limit_and_median_fill(spark):
             .withColumns({"file_id": F.lit(1), "row_no": F.lit(1)}))
     clean = clean_daily(build_daily(long, 1.0))
     got = {(r.site_id, r.day.day): (r[N.TARGET], r.m) for r in clean.wide.collect()}
-    assert clean.removed_implausible == 2
+    assert clean.kept.removed_implausible == 2
     assert got == {(1, 1): (39999.0, 1.0), (1, 4): (-5.0, 3.0), (2, 1): (10.0, 2.0),
                    (2, 2): (11.0, 2.0)}
 
@@ -161,6 +161,20 @@ def test_stream_restarts_from_saved_progress(spark, inputs, tmp_path):
     assert _closing_rows(spark, ClosingStore(spark, table)) == expected
 
 
+def test_new_streams_keep_what_was_stored_before(spark, inputs, tmp_path):
+    """After a first load, and again with a new progress folder that doesn't see the old files."""
+    from chillcast.streaming.jobs import cell_stream, start_daily_ingest
+    c, h, w = inputs
+    table = str(tmp_path / "table")
+    ClosingStore(spark, table).merge(closing_candidates(c.filter("file_id = 1"), h, w))
+    for k in (2, 3):
+        c.filter(F.col("file_id") == k).coalesce(1).write.parquet(str(tmp_path / f"source-{k}"))
+        start_daily_ingest(cell_stream(spark, str(tmp_path / f"source-{k}")), h, w, table,
+                           str(tmp_path / f"progress-{k}")).awaitTermination()
+    assert _closing_rows(spark, ClosingStore(spark, table)) == sorted(
+        tuple(r) for r in closing_values(c, h, w).collect())
+
+
 def _rows(df):
     return sorted((tuple(r) for r in df.collect()), key=repr)
 
@@ -169,15 +183,15 @@ def test_repeated_batch_reports_the_same_changes(spark, inputs, tmp_path):
     c, h, w = inputs
     store = ClosingStore(spark, str(tmp_path / "table"))
     parts = [closing_candidates(c.filter(F.col("file_id") == k), h, w) for k in (1, 2, 3)]
-    changes = [_rows(store.merge(part, k)) for k, part in enumerate(parts)]
+    changes = [_rows(store.merge(part, k, "job")) for k, part in enumerate(parts)]
     table = _closing_rows(spark, store)
     assert any(r[3] is not None for rows in changes for r in rows)
     for k, part in enumerate(parts):
-        assert _rows(store.merge(part, k)) == changes[k]
+        assert _rows(store.merge(part, k, "job")) == changes[k]
     assert _closing_rows(spark, store) == table
     assert store.merge(parts[0]).count() == 0 and store.merge(parts[0].limit(0)).count() == 0
     small = store.compact(str(tmp_path / "compacted"))
-    assert _closing_rows(spark, small) == table and len(small.batches()) == 1
+    assert _closing_rows(spark, small) == table and len(small.merges()) == 1
     assert small.merge(parts[1]).count() == 0 and _closing_rows(spark, small) == table
 
 
@@ -194,15 +208,16 @@ def test_stream_stopped_between_table_and_log_logs_all_corrections(spark, inputs
         jobs.start_daily_ingest(jobs.cell_stream(spark, str(source / "*"), 1), h, w,
                                 str(base / "table"), str(base / "progress"),
                                 str(base / "corrections"), str(base / "alerts")).awaitTermination()
-        return [_rows(spark.read.parquet(str(base / t))) for t in ("corrections", "alerts")]
+        return [_rows(spark.read.parquet(str(base / t)).drop("stream"))
+                for t in ("corrections", "alerts")]
 
     write, stopped = jobs._write_by_batch, []
 
-    def stop_once_a_batch(df, path, batch_id):
+    def stop_once_a_batch(df, path, stream, batch_id):
         if "/halted/corrections" in path and (path, batch_id) not in stopped:
             stopped.append((path, batch_id))
             raise RuntimeError("stopped for the test")
-        write(df, path, batch_id)
+        write(df, path, stream, batch_id)
 
     monkeypatch.setattr(jobs, "_write_by_batch", stop_once_a_batch)
     want = run("smooth")

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chillcast.plans import daily, forecast, training, upsert
+from chillcast.sources.complete import Snapshots
 from chillcast.sources.store import ModelStore, UnknownVersion
 from helpers import data_root
 
@@ -15,12 +16,18 @@ def root():
     return f"{data_root()}/sf0.001"
 
 
-def test_write_daily_table(spark, root, tmp_path):
-    table = daily.write_daily_table(spark, root, str(tmp_path))
-    wide = spark.read.parquet(str(tmp_path / "daily_wide"))
-    assert wide.count() == table.wide.count()
-    dropped = spark.read.parquet(str(tmp_path / "dropped_measures")).collect()
-    assert {r.rule for r in dropped} <= {"zero_everywhere", "mostly_missing"}
+def test_daily_table_is_stored_and_newer_versions_win(spark, root, tmp_path):
+    first = daily.build_daily_table(spark, root, str(tmp_path))
+    stored = Snapshots(spark, str(tmp_path / "daily_table"))
+    assert stored.versions() == [1]
+    assert stored.read().count() == first.select("site_id", "day").distinct().count()
+    stored.write(stored.read().limit(3))
+    # a write that stopped halfway: made up for the test, without the mark of a complete one
+    (tmp_path / "daily_table" / "version-3").mkdir()
+    assert stored.versions() == [1, 2] and stored.read().count() == 3
+    assert stored.read(1).count() > 3 and stored.write(stored.read(1)) == 4
+    with pytest.raises(LookupError):
+        stored.read(3)
 
 
 def test_write_prepared_dataset(spark, root, tmp_path):
