@@ -14,6 +14,7 @@ from ..functions.calendar import month_start
 from ..functions.fingerprint import fingerprint_columns
 from ..functions.text import (CLOSING_MARKER, closing_filter, has_error_token, measure_name,
                               text_to_number)
+from ..sources.store import stored
 from ..sources.tables import METER_CELLS, Tables
 from .daily import CLOSING_CTE, marked_closing
 from .features import MODEL_ROWS_CTE, MODEL_TABLE_COLUMNS, model_table
@@ -178,12 +179,12 @@ def table_fingerprint(spark: SparkSession, root: str) -> DataFrame:
     return cells.agg(*fingerprint_columns(cells))
 
 
-def dataset_manifest(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
-    """Per split of the model table: rows, sites, day range, width and fingerprint."""
-    manifest = manifest_of(model_table(spark, root).model_table)
-    if out_path:
-        manifest.write.mode("overwrite").parquet(out_path)
-    return manifest
+def dataset_manifest(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Per split of the model table: rows, sites, day range, width and fingerprint.
+
+    Stored as the next version of ``manifest``, next to the dataset.
+    """
+    return stored(manifest_of(model_table(spark, root).model_table), "manifest", store)
 
 
 def manifest_of(rows: DataFrame) -> DataFrame:

@@ -30,8 +30,7 @@ from ..functions import names as N
 from ..functions.text import measure_name
 from ..operators.joins import join_dimension
 from ..session import materialize
-from ..sources.complete import Snapshots
-from ..sources.store import store_path
+from ..sources.store import stored
 from ..sources.tables import Tables
 from .ingest import READINGS_CTE, closing_readings
 
@@ -178,16 +177,12 @@ def build_daily_table(spark: SparkSession, root: str, store: str | None = None)
     """
     table = daily_table(spark, root)
     log.info("dropped measures: %s", table.dropped)
-    stored = Snapshots(spark, f"{store_path(spark, store)}/daily_table")
-    return unpivot_daily(stored.read(stored.write(table.wide)), table.measures)
+    return unpivot_daily(stored(table.wide, "daily_table", store), table.measures)
 
 
-def export_daily_wide(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
-    """The daily table in wide layout; written as Parquet when ``out_path`` is given."""
-    wide = daily_table(spark, root).wide
-    if out_path:
-        wide.write.mode("overwrite").parquet(out_path)
-    return wide
+def export_daily_wide(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """The daily table in the wide layout that modelling reads, as stored."""
+    return stored(daily_table(spark, root).wide, "daily_table", store)
 
 
 def sheet_join_coverage(spark: SparkSession, root: str) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import cell_number, closing_filter, is_closing
 from ..operators.joins import checked_broadcast, join_dimension
+from ..sources.store import stored
 from ..sources.tables import Tables
 
 CELL_KEY = ["file_id", "sheet", "row_no", "metric"]
@@ -106,30 +107,16 @@ def rejects(sheet_headers: DataFrame, workbooks: DataFrame) -> DataFrame:
             .select("file_id", "site_id", "file_name", "sheet", "reason", "detail"))
 
 
-def ingest_rejects(spark: SparkSession, root: str) -> DataFrame:
-    """Quarantine list of the ingest job for the tables under ``root``."""
+def ingest_rejects(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Quarantine list of the ingest job, stored as the next version of ``rejects``."""
     t = Tables(spark, root)
-    return rejects(t.sheet_headers, t.workbooks)
+    return stored(rejects(t.sheet_headers, t.workbooks), "rejects", store)
 
 
-def ingest_workbook_cells(spark: SparkSession, root: str) -> DataFrame:
-    """The readings table for the tables under ``root``."""
+def ingest_workbook_cells(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """The readings table, stored as the next version of ``readings``."""
     t = Tables(spark, root)
-    return readings(t.meter_cells, t.sheet_headers)
-
-
-def write_readings(spark: SparkSession, root: str, out_dir: str) -> dict:
-    """Run the ingest job: write readings and rejects side by side under ``out_dir``.
-
-    Readings are partitioned by the month of their day so later jobs prune by date.
-    """
-    t = Tables(spark, root)
-    out = out_dir.rstrip("/")
-    (readings(t.meter_cells, t.sheet_headers)
-     .withColumn("month", F.trunc("day", "month"))
-     .write.mode("overwrite").partitionBy("month").parquet(f"{out}/readings"))
-    rejects(t.sheet_headers, t.workbooks).write.mode("overwrite").parquet(f"{out}/rejects")
-    return {"readings": f"{out}/readings", "rejects": f"{out}/rejects"}
+    return stored(readings(t.meter_cells, t.sheet_headers), "readings", store)
 
 
 # DuckDB SQL stating the readings table; tests compare the job with it. The

@@ -26,8 +26,8 @@ from ..operators.models import (LinearModel, SELECTION_FOREST, centred_moments,
                                 fit_boosted, fit_forest, fit_lasso, fit_ridge, regression_metrics)
 from ..operators.scaler import RobustScaler, fit_robust_scaler
 from ..session import materialize
-from ..sources.complete import RunLog, Snapshots
-from ..sources.store import ModelStore, store_path
+from ..sources.complete import RunLog
+from ..sources.store import ModelStore, store_path, stored
 from ..sources.tables import Tables
 from .clean import clean_daily
 from .daily import DailyTable, daily_table
@@ -64,9 +64,10 @@ def prepare(spark: SparkSession, root: str, approx: bool = False) -> Prepared:
 
 # ---------------------------------------------------------------- scaler and design
 
-def fit_robust_scaler_query(spark: SparkSession, root: str) -> DataFrame:
-    """Robust scaler fitted on train rows: feature, center, scale."""
-    return prepare(spark, root).scaler.to_frame(spark).select("feature", "center", "scale")
+def fit_robust_scaler_query(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Robust scaler fitted on train rows, stored in the order of its features."""
+    return stored(prepare(spark, root).scaler.to_frame(spark), "scaler", store).select(
+        "feature", "center", "scale")
 
 
 def approx_robust_scaler(spark: SparkSession, root: str) -> DataFrame:
@@ -83,20 +84,18 @@ def scaled_long(prep: Prepared) -> DataFrame:
             .select("site_id", "day", "split", "feature", "scaled", "target"))
 
 
-def scale_model_table(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Scaled, keyed design of train and test rows, one row per row and feature.
+def store_design(prep: Prepared, store: str) -> None:
+    """Store the scaler and, each on its own, the scaled train and test sets, keyed by site and day."""
+    stored(prep.scaler.to_frame(prep.rows.sparkSession), "scaler", store)
+    for split in ("train", "test"):
+        stored(prep.design(split), split, store)
 
-    With ``out_dir`` the train and test sets are written separately, keyed by
-    site and day, next to the scaler and its ordered feature list.
-    """
+
+def scale_model_table(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Scaled, keyed design of train and test rows, one row per row and feature."""
     prep = prepare(spark, root)
-    long = scaled_long(prep)
-    if out_dir:
-        out = out_dir.rstrip("/")
-        for split in ("train", "test"):
-            prep.design(split).write.mode("overwrite").parquet(f"{out}/{split}")
-        prep.scaler.to_frame(spark).write.mode("overwrite").parquet(f"{out}/scaler")
-    return long
+    store_design(prep, store_path(spark, store))
+    return scaled_long(prep)
 
 
 # ---------------------------------------------------------------- linear and tree fits
@@ -290,8 +289,7 @@ def publish_and_forecast(spark: SparkSession, root: str, store: str | None = Non
     scored = [models.load_model(version).predict(rows, KEYS).select(
         F.lit(row["model"]).alias("model"), F.lit(version).alias("version"), *KEYS,
         F.date_add("day", 1).alias("forecast_day"), "prediction") for version, row in versions.items()]
-    forecasts = Snapshots(spark, f"{models.root}/candidate_forecasts")
-    return forecasts.read(forecasts.write(reduce(DataFrame.unionByName, scored)))
+    return stored(reduce(DataFrame.unionByName, scored), "candidate_forecasts", models.root)
 
 
 def train_final(spark: SparkSession, root: str, store_dir: str,
@@ -386,9 +384,15 @@ def selected_features(prep: Prepared) -> list[tuple[int, str, bool, bool]]:
     return [(k, f, f in forest, f in rfe) for k, f in enumerate(chosen)]
 
 
-def select_features(spark: SparkSession, root: str) -> DataFrame:
-    """Union of the forest's top 15 and the elimination survivors, in name order."""
-    rows = selected_features(prepare(spark, root))
+def select_features(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Union of the forest's top 15 and the elimination survivors, in name order.
+
+    Their scaler is stored in that order, as the next version of ``selected_scaler``.
+    """
+    prep = prepare(spark, root)
+    rows = selected_features(prep)
+    scaler = fit_robust_scaler(prep.rows.filter("split = 'train'"), [f for _, f, _, _ in rows])
+    stored(scaler.to_frame(spark), "selected_scaler", store)
     return spark.createDataFrame(
         rows, "position int, feature string, from_forest boolean, from_elimination boolean")
 
@@ -400,8 +404,7 @@ def train_selected_model(spark: SparkSession, root: str, store: str | None = Non
     the next version, with its ordered features, scaler and test-year metrics.
     """
     models = open_store(spark, root, store)
-    stored = Snapshots(spark, f"{models.root}/daily_table")
-    wide = stored.read(stored.write(daily_table(spark, root).wide))
+    wide = stored(daily_table(spark, root).wide, "daily_table", models.root)
     daily = DailyTable(wide, [c for c in wide.columns if c not in KEYS], [], wide.count())
     prepared = model_table_from_clean(clean_daily(daily))
     rows = materialize(prepared.table)
@@ -417,24 +420,21 @@ def train_selected_model(spark: SparkSession, root: str, store: str | None = Non
                         F.lit(saved["intercept"]).alias("intercept"))
 
 
-def write_prepared_dataset(spark: SparkSession, root: str, out_dir: str) -> Prepared:
-    """Run the preparation job and write everything modelling reads.
+def prepare_dataset(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Run the preparation job and store everything modelling reads; returns the model table.
 
-    Writes the unscaled model table with its kept measures, the scaler fitted
-    on train rows with its ordered feature list, the scaled train and test
-    sets keyed by site and day, and the dataset manifest; fails before
-    writing the scaled sets if a partially missing feature remains.
+    Stored are the unscaled model table with its kept measures, the scaler fitted on train rows with
+    its ordered features, the scaled train and test sets, and the manifest. Nothing is stored if a
+    value is missing in train or test features.
     """
     from .audits import assert_complete, completeness_report, manifest_of
     prep = prepare(spark, root)
-    out = out_dir.rstrip("/")
-    prep.rows.write.mode("overwrite").partitionBy("split").parquet(f"{out}/model_table")
     assert_complete(completeness_report(prep.rows.filter(F.col("split").isin("train", "test"))))
-    prep.scaler.to_frame(spark).write.mode("overwrite").parquet(f"{out}/scaler")
-    for split in ("train", "test"):
-        prep.design(split).write.mode("overwrite").parquet(f"{out}/{split}")
-    manifest_of(prep.table.model_table).write.mode("overwrite").parquet(f"{out}/manifest")
-    return prep
+    folder = store_path(spark, store)
+    rows = stored(prep.rows, "model_table", folder)
+    store_design(prep, folder)
+    stored(manifest_of(rows.select(*MODEL_TABLE_COLUMNS)), "manifest", folder)
+    return rows.select(*MODEL_TABLE_COLUMNS)
 
 
 def _lasso_holdout(spark: SparkSession, root: str) -> DataFrame:

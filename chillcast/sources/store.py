@@ -24,7 +24,7 @@ from ..functions.names import col as qcol
 from ..operators.models import LinearModel, TreeModel
 from ..operators.scaler import RobustScaler
 from ..session import work_path
-from .complete import exists
+from .complete import Snapshots, exists
 from .tables import MODEL_REGISTRY, MODEL_TERMS
 
 #: Session setting that names the lasting folder of models, forecasts and prepared tables.
@@ -45,6 +45,12 @@ def store_path(spark: SparkSession, path: str | None = None) -> str:
     return (path or spark.conf.get(STORE_SETTING, None) or work_path(spark, "store")).rstrip("/")
 
 
+def stored(rows: DataFrame, name: str, path: str | None = None) -> DataFrame:
+    """``rows`` as the next version of the table ``name`` in the store, read back from there."""
+    table = Snapshots(rows.sparkSession, f"{store_path(rows.sparkSession, path)}/{name}")
+    return table.read(table.write(rows))
+
+
 @dataclass
 class SavedModel:
     """A version loaded from the store, of any kind, that scores unscaled rows."""

@@ -30,17 +30,18 @@ def test_daily_table_is_stored_and_newer_versions_win(spark, root, tmp_path):
         stored.read(3)
 
 
-def test_write_prepared_dataset(spark, root, tmp_path):
-    prep = training.write_prepared_dataset(spark, root, str(tmp_path))
-    train = spark.read.parquet(str(tmp_path / "train"))
-    assert train.count() == prep.rows.filter("split = 'train'").count()
-    assert set(train.columns) >= {"site_id", "day", "target", *prep.scaler.features}
-    scaler = spark.read.parquet(str(tmp_path / "scaler")).orderBy("position").collect()
-    assert [r.feature for r in scaler] == list(prep.scaler.features)
-    medians = train.agg(*[F.percentile(F.col(f), 0.5).alias(f) for f in prep.scaler.features])
+def test_preparation_stores_all_that_modelling_reads(spark, root, tmp_path):
+    rows = training.prepare_dataset(spark, root, str(tmp_path))
+    saved = {n: Snapshots(spark, str(tmp_path / n)).read()
+             for n in ("model_table", "train", "test", "scaler", "manifest")}
+    assert saved["model_table"].count() == rows.count()
+    features = [r.feature for r in saved["scaler"].orderBy("position").collect()]
+    for split in ("train", "test"):
+        assert saved[split].count() == rows.filter(F.col("split") == split).count()
+        assert set(saved[split].columns) == {"site_id", "day", "target", "split", *features}
+    medians = saved["train"].agg(*[F.percentile(F.col(f), 0.5).alias(f) for f in features])
     assert all(abs(v) < 1e-9 for v in medians.first())
-    splits = {r.split for r in spark.read.parquet(str(tmp_path / "manifest")).collect()}
-    assert "train" in splits
+    assert {r.split for r in saved["manifest"].collect()} >= {"train", "test"}
 
 
 def test_train_final_publishes_and_refuses_a_repeat(spark, root, tmp_path):

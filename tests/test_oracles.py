@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from chillcast.plans import audits, clean, daily, features, forecast, ingest, profile, training
+from chillcast.plans import audits, clean, daily, features, forecast, ingest, meters, profile, training
 from helpers import assert_frames_match, data_root, duck
 
 CASES = [
@@ -34,6 +34,10 @@ CASES = [
 ]
 
 CASES += [
+    ("hourly_consumption", meters.hourly_consumption, meters.HOURLY_CONSUMPTION_SQL,
+     ["site_id", "day", "measure", "hour"]),
+    ("meter_outages", meters.meter_outages, meters.METER_OUTAGES_SQL,
+     ["site_id", "measure", "first_day"]),
     ("missing_closing_days", audits.missing_closing_days, audits.MISSING_CLOSING_DAYS_SQL,
      ["site_id", "sheet", "day"]),
     ("overlap_conflicts", audits.overlap_conflicts, audits.OVERLAP_CONFLICTS_SQL,
