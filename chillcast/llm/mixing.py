@@ -32,6 +32,10 @@ WORD = r"[^\x20\x09-\x0D]+"
 MENDS = 4
 NEWTON_STEPS = 60
 
+#: Parts that documents of equal source and size are dealt into. Which of them get one more copy
+#: depends on it, so it is the same on every cluster.
+SHARES = 1024
+
 
 def word_count(text: Column) -> Column:
     """Runs of characters other than white space; 0 for null."""
@@ -96,13 +100,12 @@ def mended(sizes: DataFrame, most: int) -> DataFrame:
 def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         source_col: str = "source", most: int = 3) -> DataFrame:
     """``row`` (the document), ``size``, ``source_size``, ``target`` and ``copies``."""
-    spread = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     key = ["known", "named", "size"]
     rows = docs.select(
         F.struct("*").alias("row"), F.col(source_col).isNotNull().alias("known"),
         F.coalesce(F.col(source_col).cast("string"), F.lit("")).alias("named"),
         word_count(F.col(text_col)).alias("size"),
-        F.pmod(F.xxhash64(F.col(id_col)), F.lit(spread)).alias("share"), F.col(id_col).alias("id"))
+        F.pmod(F.xxhash64(F.col(id_col)), F.lit(SHARES)).alias("share"), F.col(id_col).alias("id"))
     cells = checkpointed(rows.groupBy(*key, "share").agg(F.count("*").alias("n")))
     sizes = cells.groupBy(*key).agg(F.sum("n").alias("n"))
     sources = source_targets(sizes.groupBy("known", "named").agg(
