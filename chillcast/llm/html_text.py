@@ -33,9 +33,11 @@ from pyspark.sql import functions as F
 from chillcast.llm.tables import table
 from chillcast.llm.url_rules import host_of
 
+#: Comments, elements without text of their own, tags, text. A tag that another one interrupts is
+#: text, and no part is tried twice, so the time is in proportion to the page.
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(?:script|style|noscript|template|textarea|svg|iframe)\b"
                    r".*?(?:</(?:script|style|noscript|template|textarea|svg|iframe)\s*>|\Z)"
-                   r"|<[!?][^>]*>|</?[a-zA-Z](?:[^>\"']|\"[^\"]*\"|'[^']*')*>|[^<]+|<",
+                   r"|<[!?][^<>]*+>|</?[a-zA-Z](?:[^<>\"']++|\"[^\"]*+\"|'[^']*+')*+>|[^<]++|<",
                    re.S | re.I)
 NAME = re.compile(r"</?([a-zA-Z][a-zA-Z0-9:-]*)")
 LABEL = re.compile(r"\s(class|id|role|aria-label)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))",
@@ -90,25 +92,49 @@ def _aside(name: str, tag: str, in_article: bool) -> bool:
     return name not in ("body", "html", "article", "main") and HIDDEN.search(tag) is not None
 
 
-def parse(html: str, spared: frozenset[int] = frozenset()) -> list[tuple[str, str, bool, bool]]:
+def parse(html: str) -> list[tuple[str, str, bool, bool]]:
     """The page as (kind, token, in the article, aside) in page order.
 
     Kinds: ``tag``, ``text`` (references decoded) and ``break`` for tags that end a block.
     An element that is never closed ends with the one around it; an article
     always begins outside menus and notices. An element that holds most of the
-    page's text isn't left out for its name; ``spared`` has the places of such ones.
+    page's text isn't left out for its name.
+    """
+    held, total = _walk(html, None)[1:]
+    spared = {at for at, size in held.items() if 2 * size > total}
+    return _walk(html, spared)[0]
+
+
+def _walk(html: str, spared: set[int] | None
+          ) -> tuple[list[tuple[str, str, bool, bool]], dict[int, int], int]:
+    """The page's parts, the text held by elements whose name says aside, and all text outside others.
+
+    Elements are known by their places. Those in ``spared`` aren't left out for their names; with
+    None, no element is.
     """
     out: list[tuple[str, str, bool, bool]] = []
-    # with the place of the element around it that its name leaves out, or -1
-    stack: list[tuple[str, bool, bool, int]] = [("", False, False, -1)]
-    held: Counter[int] = Counter()
+    stack: list[tuple[str, bool, bool]] = [("", False, False)]
+    inside: Counter[str] = Counter()
+    # open elements with such a name: depth, place, text before them
+    named: list[tuple[int, int, int]] = []
+    held: dict[int, int] = {}
+    total = 0
+
+    def close(depth: int) -> None:
+        while named and named[-1][0] >= depth:
+            _, at, before = named.pop()
+            held[at] = total - before
+        for name, _, _ in stack[depth:]:
+            inside[name] -= 1
+        del stack[depth:]
+
     for m in TOKEN.finditer(html):
         token = m[0]
         if token[0] != "<" or len(token) == 1:
             text = unescape(token)
             out.append(("text", text, stack[-1][1], stack[-1][2]))
-            if stack[-1][3] >= 0 or not stack[-1][2]:
-                held[stack[-1][3]] += len(text.strip())
+            if not stack[-1][2]:
+                total += len(text.strip())
             continue
         found = NAME.match(token)
         if not found:
@@ -117,30 +143,32 @@ def parse(html: str, spared: frozenset[int] = frozenset()) -> list[tuple[str, st
         if name in ("script", "style", "noscript", "template", "textarea", "svg", "iframe"):
             continue
         kind = "break" if name in BLOCKS else "tag"
-        _, article, aside, named = stack[-1]
+        _, article, aside = stack[-1]
         if token[1] == "/":
             out.append((kind, f"</{name}>", article, aside))
-            for at in range(len(stack) - 1, 0, -1):
-                if stack[at][0] == name:
-                    del stack[at:]
-                    break
+            if inside[name]:
+                close(next(at for at in range(len(stack) - 1, 0, -1) if stack[at][0] == name))
             continue
+        label = False
         if name in ("article", "main") and not article:
             article, aside = True, any(s[2] for s in stack if s[1])
-            named = named if aside else -1
         elif name == "body":
-            article, aside, named = False, False, -1
+            article, aside = False, False
         elif not aside:
             aside = _aside(name, token, article)
-            if not aside and m.start() not in spared and _named_aside(name, token):
-                aside, named = True, m.start()
+            if not aside and (spared is None or m.start() not in spared):
+                label = _named_aside(name, token)
+                aside = label and spared is not None
         out.append((kind, token, article, aside))
         if name not in VOID and not token.endswith("/>"):
             if name in ("p", "li", "td", "th", "tr", "dt", "dd", "option") and stack[-1][0] == name:
-                stack.pop()
-            stack.append((name, article, aside, named))
-    most = [at for at, size in held.items() if at >= 0 and 2 * size > held.total()]
-    return parse(html, spared | set(most)) if most else out
+                close(len(stack) - 1)
+            if label:
+                named.append((len(stack), m.start(), total))
+            stack.append((name, article, aside))
+            inside[name] += 1
+    close(1)
+    return out, held, total
 
 
 def frame(pages: list[list[str]]) -> set[str]:

@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 from io import BytesIO
 
@@ -13,7 +14,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from chillcast.llm import fingerprints, html_text, packing, toxicity, url_rules, warc
+from chillcast.llm import fingerprints, html_text, mixing, packing, toxicity, url_rules, warc
 from chillcast.session import work_path
 
 DOCS = "doc_id long, text string, source string, row string, size int"
@@ -216,3 +217,32 @@ def test_clauses_are_weighed_by_what_is_around_the_insult():
         "You idiot! That is not an idiot. She said he was an idiot. An idiot came.")] == [
         "addressed", "negated", "reported", "plain"]
     assert grammar.score("Not an idiot") < 0.7 < grammar.score("You idiot")
+
+
+@pytest.mark.parametrize("html, text", [
+    ("<div class='widget'>" * 1200 + "All there is", "All there is"),
+    ("<p>Before</p>" + "<a " * 350_000, "Before"),
+    ("<p>Before</p>" + "<!" * 300_000, "Before"),
+    ("<div>" * 50_000 + "</span>" * 50_000 + "Deep", "Deep")],
+    ids=["nested wrappers", "unclosed tags", "unclosed declarations", "unmatched ends"])
+def test_malformed_pages_take_time_in_proportion_to_their_size(html, text):
+    """Pages made up for the test, each of which a parser that steps back would take hours for."""
+    start = time.monotonic()
+    found = "".join(t for kind, t, _, aside in html_text.parse(html) if kind == "text" and not aside)
+    assert found.startswith(text)
+    assert time.monotonic() - start < 20
+
+
+def test_mix_is_the_same_for_any_number_of_partitions(spark):
+    docs = spark.createDataFrame([(i, "word " * (1 + i % 5), f"s{i % 3}") for i in range(300)],
+                                 "doc_id long, text string, source string")
+    parts = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        found = []
+        for n in ("5", "13"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            found.append({r.doc_id: r.copies for r in mixing.mix(docs).select(
+                "row.doc_id", "copies").collect()})
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", parts)
+    assert found[0] == found[1] and len(found[0]) == 300
