@@ -152,13 +152,11 @@ def test_verified_lines_have_the_edit_similarity(spark):
              base.replace("eta", "eto"), base.replace("delta", "dolto"), base.replace("iota", "x"),
              base.replace("gamma", "gamma gamma"), base.replace("beta gamma", "gamma beta"),
              "beta " * 9 + "beta", "beta " * 10 + "beta", "ünï " * 6 + "漢字", "ünï " * 6 + "漢語"]
-    docs = documents(spark, [(i, f"-\n{t}", "s") for i, t in enumerate(texts)])
-    first = spark.createDataFrame([(i, i, 1) for i in range(len(texts))],
-                                  "hash long, doc long, line int")
+    stored = spark.createDataFrame(list(enumerate(texts)), "hash long, text string")
     pairs = [(i, j) for i in range(len(texts)) for j in range(i)]
     for similarity in (0.8, 0.9):
-        got = lines.verified(spark.createDataFrame(pairs, "a long, b long"), first, docs, "doc_id",
-                             "text", similarity).collect()
+        got = lines.verified(spark.createDataFrame(pairs, "a long, b long"), stored,
+                             similarity).collect()
         want = {(i, j) for i, j in pairs if edit_distance(texts[i], texts[j]) <= (
             1 - similarity) * max(len(texts[i]), len(texts[j])) + 1e-9}
         assert len(got) == len(want) and {(r.a, r.b) for r in got} == want
