@@ -13,6 +13,7 @@ from chillcast.functions import names as N
 from chillcast.plans.clean import clean_daily
 from chillcast.plans.daily import build_daily, closing_values
 from chillcast.plans.ingest import readings, rejects
+from chillcast.plans.profile import area_means_of
 from chillcast.streaming.closing_store import ClosingStore, closing_candidates
 from helpers import cells, day, headers, workbooks
 
@@ -114,6 +115,17 @@ def test_drop_rules(spark):
     assert "two" in clean.measures and "one" not in clean.measures
 
 
+def test_area_means_cover_totals_that_the_daily_table_drops(spark):
+    values = [(1, day(d), m, v, 1, 1) for d, y in ((1, 100.0), (2, 50000.0)) for m, v in (
+        (N.TARGET, y), ("EE_Cocina (Kw)", 10.0 * d), ("EE_Bodega (Kw)", 0.0))]
+    daily = build_daily(spark.createDataFrame(
+        values, "site_id bigint, day date, measure string, value double, file_id int, row_no int"))
+    assert "Bodega_total" not in daily.measures
+    assert sorted(tuple(r) for r in area_means_of(daily).collect()) == [
+        ("clean", "Bodega", 0.0, 2), ("clean", "Cocina", 10.0, 1),
+        ("raw", "Bodega", 0.0, 2), ("raw", "Cocina", 15.0, 1)]
+
+
 def test_implausible_limit_and_median_fill(spark):
     rows = [(1, day(1), 39999.0, 1.0), (1, day(2), 40000.0, 5.0), (1, day(3), None, 5.0),
             (1, day(4), -5.0, 3.0), (2, day(1), 10.0, None), (2, day(2), 11.0, None)]
