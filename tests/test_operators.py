@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from chillcast.operators import linalg
 from chillcast.operators.moments import pairwise_correlation
+from chillcast.operators.partitions import dealt
 from chillcast.operators.quantiles import fence_stats, global_positions
 from chillcast.operators.scaler import fit_robust_scaler
 from chillcast.operators.windows import backward_fill, forward_fill, lead_expr, rolling_mean_expr
@@ -285,3 +286,8 @@ def test_unfinished_lasso_fails():
     x = np.random.default_rng(1).standard_normal((30, 4)) + 1
     with pytest.raises(RuntimeError, match="converge"):
         linalg.lasso(x.T @ x, x.T @ x[:, 0], 30, 0.01, max_sweeps=1)
+
+
+def test_dealt_rows_need_more_partitions_when_they_are_more(spark):
+    parts = [dealt(spark.range(n), "id", size=10).rdd.getNumPartitions() for n in (200, 400)]
+    assert parts == [20, 40]
