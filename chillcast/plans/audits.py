@@ -52,8 +52,8 @@ def overlap_conflicts(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     cells = marked_closing(t.meter_cells, t.sheet_headers, t.workbooks)
     groups = cells.groupBy("site_id", "day", "measure").agg(
-        F.countDistinct("file_id").alias("files"),
-        F.countDistinct("file_id", "row_no").alias("closing_rows"),
+        F.size(F.collect_set("file_id")).cast("long").alias("files"),
+        F.size(F.collect_set(F.struct("file_id", "row_no"))).cast("long").alias("closing_rows"),
         F.min("value").alias("min_value"), F.max("value").alias("max_value"),
         F.max(F.when(F.col("won"), F.col("value"))).alias("kept_value"),
         F.max(F.col("value").isNull()).alias("_has_null"))
