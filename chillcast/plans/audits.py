@@ -14,11 +14,12 @@ from ..functions.calendar import month_start
 from ..functions.fingerprint import fingerprint_columns
 from ..functions.text import (CLOSING_MARKER, closing_filter, has_error_token, measure_name,
                               text_to_number)
+from ..operators.partitions import dealt
 from ..sources.store import stored
 from ..sources.tables import METER_CELLS, Tables
 from .daily import CLOSING_CTE, marked_closing
 from .features import MODEL_ROWS_CTE, MODEL_TABLE_COLUMNS, model_table
-from .ingest import (CELL_COLUMNS, READINGS_CTE, data_sheet_cells,
+from .ingest import (CELL_COLUMNS, CELL_KEY, READINGS_CTE, data_sheet_cells,
                      distinct_cells, readings, with_reading_columns)
 
 LATE_SECONDS = 3 * 86400
@@ -51,6 +52,7 @@ def overlap_conflicts(spark: SparkSession, root: str) -> DataFrame:
     """Closing values that overlapping workbooks report differently, and the kept value."""
     t = Tables(spark, root)
     cells = marked_closing(t.meter_cells, t.sheet_headers, t.workbooks)
+    # sets, as several distinct counts would copy and shuffle every cell again
     groups = cells.groupBy("site_id", "day", "measure").agg(
         F.size(F.collect_set("file_id")).cast("long").alias("files"),
         F.size(F.collect_set(F.struct("file_id", "row_no"))).cast("long").alias("closing_rows"),
@@ -69,7 +71,8 @@ def duplicate_cells_report(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     cells = t.meter_cells
     all_cols = [f.name for f in METER_CELLS.fields]
-    repeats = (cells.groupBy(*all_cols).agg(F.count(F.lit(1)).alias("copies"))
+    repeats = (dealt(cells, *CELL_KEY, size=1_000_000).groupBy(*all_cols)
+               .agg(F.count(F.lit(1)).alias("copies"))
                .groupBy("file_id").agg(F.sum(F.col("copies") - 1).alias("repeated_rows")))
     closing = cells.filter(closing_filter(F.col("dia"), F.col("hora")))
     doubled = (closing.select("file_id", "sheet", "dia", "row_no").distinct()

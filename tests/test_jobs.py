@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
-from chillcast.plans import daily, forecast, training, upsert
+from chillcast.plans import audits, daily, forecast, training, upsert
 from chillcast.sources.complete import Snapshots
 from chillcast.sources.store import ModelStore, UnknownVersion
 from helpers import data_root
@@ -119,3 +121,16 @@ def test_approximate_scaler_quantiles_respect_the_rank_bound(spark, root):
         assert center in set(vals)
         assert min(abs(lo - target), abs(hi - target), 0 if lo <= target <= hi else 1e9) \
             <= max(1, 0.001 * len(vals))
+
+
+def test_conflicts_shuffle_the_closing_cells_once(spark, root):
+    plan = audits.overlap_conflicts(spark, root)._jdf.queryExecution().executedPlan().toString()
+    assert sum("Exchange hashpartitioning(" in line and "site_id" in line
+               for line in plan.splitlines()) == 1
+
+
+def test_repeated_cells_are_dealt_before_they_are_grouped(spark, root):
+    """Grouped in the tasks that read them, they would take memory by the size of the files."""
+    plan = audits.duplicate_cells_report(spark, root)._jdf.queryExecution().executedPlan().toString()
+    steps = re.findall("HashAggregate|Exchange|Scan", plan)
+    assert steps[:steps.index("Scan") + 1][-4:] == ["HashAggregate", "HashAggregate", "Exchange", "Scan"]
