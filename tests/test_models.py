@@ -9,7 +9,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from chillcast.operators.models import (BOOSTED_LEAFWISE, fit_boosted, fit_forest,
+from chillcast.operators.models import (BOOSTED_LEAFWISE, FOREST, SELECTION_FOREST, fit_boosted, fit_forest,
                                         regression_metrics)
 from chillcast.plans.training import eliminate
 
@@ -46,6 +46,16 @@ def test_forest_importance_finds_the_signal(design):
     assert again == imp
 
 
+def test_forests_of_any_batch_size_are_the_same(design):
+    train, _ = design
+    params = {"numTrees": 10, "maxDepth": 8, "featureSubsetStrategy": "all", "seed": 42}
+    small, large = (fit_forest(train, FEATURES, params | {"maxMemoryInMB": mb}).importances()
+                    for mb in (1, 256))
+    assert small == pytest.approx(large, abs=1e-9)
+    # each of an executor's tasks holds the statistics of a batch, and merges those of the others
+    assert all(p["maxMemoryInMB"] <= 256 for p in (FOREST, SELECTION_FOREST))
+
+
 def test_elimination_keeps_the_signal(design):
     train, _ = design
     rows = {f: (r, kept) for f, r, kept in eliminate(train, FEATURES, "target", keep=2)}
