@@ -14,7 +14,7 @@ from chillcast.plans.clean import clean_daily
 from chillcast.plans.daily import build_daily, closing_values
 from chillcast.plans.ingest import readings, rejects
 from chillcast.plans.profile import area_means_of
-from chillcast.streaming.closing_store import ClosingStore, closing_candidates
+from chillcast.streaming.closing_store import ClosingStore, closing_candidates, winners
 from helpers import cells, day, headers, workbooks
 
 EE = "Consolidado EE"
@@ -145,6 +145,12 @@ def _closing_rows(spark, store):
     return sorted(tuple(r) for r in store.table().collect())
 
 
+def test_closing_cells_are_shuffled_once_to_find_the_winners(spark, inputs):
+    plan = winners(closing_candidates(*inputs))._jdf.queryExecution().executedPlan().toString()
+    assert sum("Exchange hashpartitioning(" in line and "site_id" in line
+               for line in plan.splitlines()) == 1
+
+
 def test_merge_is_idempotent_and_order_free(spark, inputs, tmp_path):
     c, h, w = inputs
     expected = sorted(tuple(r) for r in closing_values(c, h, w).collect())
