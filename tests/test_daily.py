@@ -193,6 +193,19 @@ def test_new_streams_keep_what_was_stored_before(spark, inputs, tmp_path):
         tuple(r) for r in closing_values(c, h, w).collect())
 
 
+def _shuffles_by_site(df):
+    plan = df._jdf.queryExecution().executedPlan().toString().splitlines()
+    return sum("Exchange hashpartitioning(" in line and "site_id" in line for line in plan)
+
+
+def test_changes_of_a_merge_shuffle_the_stored_cells_once(spark, inputs, tmp_path):
+    c, h, w = inputs
+    store = ClosingStore(spark, str(tmp_path / "table"))
+    store.merge(closing_candidates(c.filter("file_id = 1"), h, w))
+    changes = store.merge(closing_candidates(c.filter("file_id <> 1"), h, w))
+    assert _shuffles_by_site(changes) == 1
+
+
 def _rows(df):
     return sorted((tuple(r) for r in df.collect()), key=repr)
 
