@@ -199,11 +199,16 @@ def _shuffles_by_site(df):
 
 
 def test_changes_of_a_merge_shuffle_the_stored_cells_once(spark, inputs, tmp_path):
+    from chillcast.streaming.jobs import alert_changes
     c, h, w = inputs
     store = ClosingStore(spark, str(tmp_path / "table"))
     store.merge(closing_candidates(c.filter("file_id = 1"), h, w))
     changes = store.merge(closing_candidates(c.filter("file_id <> 1"), h, w))
     assert _shuffles_by_site(changes) == 1
+    alerts = alert_changes(changes)
+    before = alerts._jdf.queryExecution().executedPlan().toString().partition("Exchange hash")[2]
+    # of the stored rows and of the new ones
+    assert _shuffles_by_site(alerts) == 1 and before.count("= Consolidado EE)") == 2
 
 
 def _rows(df):
