@@ -10,7 +10,7 @@ import pandas as pd
 import pytest
 
 from chillcast.operators.models import (BOOSTED_LEAFWISE, FOREST, SELECTION_FOREST, fit_boosted, fit_forest,
-                                        regression_metrics)
+                                        forest_importances, regression_metrics)
 from chillcast.plans.training import eliminate
 
 FEATURES = ["a", "b", "c", "d", "e"]
@@ -56,6 +56,18 @@ def test_forests_of_any_batch_size_are_the_same(design):
     assert all(p["maxMemoryInMB"] <= 256 for p in (FOREST, SELECTION_FOREST))
 
 
+def test_importances_do_not_depend_on_how_rows_are_dealt(design):
+    train, _ = design
+    params = {"numTrees": 12, "maxDepth": 8, "featureSubsetStrategy": "all", "seed": 42}
+    found, again = (forest_importances(rows, FEATURES, ["site_id", "day"], params)
+                    for rows in (train, train.repartition(7, "a")))
+    assert found == again
+    assert sum(found) == pytest.approx(1.0, abs=1e-9) and min(found) >= 0
+    assert sorted(found)[-2:] == [found[1], found[0]]
+    # as many trees as one forest of the same size, so about the same importances
+    assert found == pytest.approx(fit_forest(train, FEATURES, params).importances(), abs=0.05)
+
+
 def test_elimination_keeps_the_signal(design):
     train, _ = design
     rows = {f: (r, kept) for f, r, kept in eliminate(train, FEATURES, "target", keep=2)}
